@@ -55,6 +55,38 @@ def to_long(s: Column) -> Column:
     )
 
 
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def is_null_number_sql(s: str) -> str:
+    """SQL text of ``is_null_number`` for the SQL expression ``s``."""
+    return f"({s} IS NULL OR {s} IN ('', 'null', 'NULL'))"
+
+
+def is_bad_number_sql(s: str) -> str:
+    """SQL text of ``is_bad_number`` for the SQL expression ``s``."""
+    return f"(NOT {is_null_number_sql(s)} AND NOT (replace({s}, ',', '') RLIKE {_lit(DECIMAL_NUMBER)}))"
+
+
+def coerce_sql(s: str, kind: str) -> str:
+    """SQL text converting the text expression ``s`` to ``string``, ``double`` or ``long``.
+
+    Same rules as ``to_double`` and ``to_long``.
+    """
+    if kind == "double":
+        return f"CASE WHEN {is_null_number_sql(s)} THEN CAST(NULL AS DOUBLE) ELSE try_cast(replace({s}, ',', '') AS DOUBLE) END"
+    if kind == "long":
+        t = f"replace({s}, ',', '')"
+        ip = f"regexp_extract({t}, '^[+-]?[0-9]*', 0)"
+        return (
+            f"CASE WHEN {is_null_number_sql(s)} THEN CAST(NULL AS BIGINT) "
+            f"WHEN {t} RLIKE '[eE]' THEN try_cast(try_cast({t} AS DECIMAL(38,18)) AS BIGINT) "
+            f"WHEN {ip} IN ('', '+', '-') THEN CAST(0 AS BIGINT) ELSE try_cast({ip} AS BIGINT) END"
+        )
+    return s
+
+
 def coerce(s: Column, kind: str) -> Column:
     """Convert a text column to the spec kind ``string``, ``double`` or ``long``."""
     if kind == "double":
@@ -82,6 +114,6 @@ def parse_date(s: Column) -> Column:
     t = F.trim(s)
     out = None
     for pattern, fmt, width in _DATE_SPELLINGS:
-        value = F.try_to_date(F.substring(t, 1, width), F.lit(fmt))
+        value = F.try_to_date(F.substring(t, 1, width), fmt)
         out = (F.when if out is None else out.when)(t.rlike(pattern), value)
     return out.otherwise(F.lit(None).cast("date"))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Characters that structure JSON outside strings.
+_STRUCTURAL = "[]{},:"
 # A JSON string literal, escapes included; possessive quantifiers keep the
 # regex engine from backtracking (or recursing) on long strings.
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -21,6 +23,10 @@ _NUMBER_LITERAL = r"-?[0-9][0-9.eE+\-]*+"
 _JSON_SPACE = r"[ \t\n\r]+"
 
 
+def _structural_count(text: Column) -> Column:
+    return F.length(text) - F.length(F.translate(text, _STRUCTURAL, ""))
+
+
 def _signature_length(text: Column) -> Column:
     """Length of the text with each string and number reduced to one letter and spaces removed."""
     t = F.regexp_replace(text, _STRING_LITERAL, "s")
@@ -38,12 +44,20 @@ def is_single_value(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one JSON value, with nothing but spaces after it.
 
     ``try_parse_json`` stops after the first complete value and ignores the
-    rest.  Re-serialising the parsed value and comparing token signatures
-    (strings and numbers as one letter each, spaces dropped) detects any
-    trailing content, because every non-space character adds to the
-    signature.  Key order and number spelling do not change its length.
+    rest.  For an array or object, the trimmed text must end with the
+    bracket that closes its first one, and hold as many structural
+    characters (brackets, commas, colons) as the re-serialised value: any
+    trailing value adds some, and trailing text without them leaves a
+    different last character.  One ``translate`` pass replaces a regex
+    scan.  Scalars, which are rare, compare token signatures instead.
     """
-    return parsed.isNotNull() & (_signature_length(text) == _signature_length(F.to_json(parsed)))
+    t = F.trim(text, F.lit(" \t\r\n"))
+    first = F.substring(t, 1, 1)
+    last = F.substring(t, -1, 1)
+    closes = ((first == "[") & (last == "]")) | ((first == "{") & (last == "}"))
+    container = closes & (_structural_count(text) == _structural_count(F.to_json(parsed)))
+    scalar = _signature_length(text) == _signature_length(F.to_json(parsed))
+    return F.when(parsed.isNull(), F.lit(False)).when(first.isin("[", "{"), container).otherwise(scalar)
 
 
 def is_null(v: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unravel.functions import json as J
-from unravel.operators.nest import nest_array, raw_type
+from unravel.operators.nest import array_of_sql, nest_array, q, raw_type
 from unravel.spec import SQL_TYPES, Level
 
 
@@ -73,8 +73,9 @@ def unnest_json(
     faulty arrays are left out (use the reject reports to list them).
     """
     keep = list(keep) if keep is not None else [c for c in df.columns if c != column]
-    parsed = J.array_of(J.parse(F.col(column)), raw_type(level))
-    typed = df.select(*keep, parsed.isNull().alias("_bad"), nest_array(parsed, level).alias("_arr"))
+    parsed = array_of_sql(f"try_parse_json({q(column)})", raw_type(level))
+    staged = df.select(*keep, F.expr(parsed).alias("_raw"))
+    typed = staged.select(*keep, F.col("_raw").isNull().alias("_bad"), nest_array("_raw", level).alias("_arr"))
     faulty = F.col("_bad") | F.exists(F.col("_arr"), lambda x: x["fault"].isNotNull())
     if on_error == "fail":
         typed = typed.filter(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unravel.functions import json as J
-from unravel.operators.nest import fault, first_fault, nest_array, no_fault, raw_type, strip_faults
+from unravel.operators.nest import fault, first_fault, nest_array, no_fault, raw_type, strip_faults_sql
 from unravel.operators.unnest import explode_level
 from unravel.plans.statement_spec import (
     BILL,
@@ -36,10 +36,13 @@ def nest_orders(lines: DataFrame, keep_raw: bool = False, keep: tuple[str, ...]
     ``lines`` needs ``line_id`` and ``line``; other columns listed in
     ``keep`` (default: all but ``line``) are carried along.  The result has
     ``field_count``, the six envelope texts, ``reject`` (a struct of reason
-    and level, NULL for accepted lines), ``line`` for rejected lines only,
+    and level, NULL for accepted lines), ``line_sha`` (a SHA-256 digest of the
+    exact line text, for finding repeated deliveries), ``line`` for rejected lines only,
     and ``cards``: the typed card array, each card holding typed ``bills``
     (each with ``installments`` and ``shopping_sheets``) and ``deposits``.
-    Rejected lines get an empty ``cards`` array.
+    Rejected lines get an empty ``cards`` array.  Each card also lists its
+    ``unknown_keys``: keys the card spec does not read (exact, case-sensitive),
+    to watch for schema drift.
     """
     if keep is None:
         keep = tuple(c for c in lines.columns if c != "line")
@@ -48,27 +51,34 @@ def nest_orders(lines: DataFrame, keep_raw: bool = False, keep: tuple[str, ...]
     parsed = env.select("*", J.parse(F.col("data")).alias("_v"))
     raw_cards = F.try_variant_get(F.col("_v"), "$", f"array<{raw_type(CARD)}>")
     payload_ok = J.is_single_value(F.col("data"), F.col("_v")) & raw_cards.isNotNull()
-    typed = parsed.select(
-        *[c for c in env.columns],
-        payload_ok.alias("_payload_ok"),
-        nest_array(raw_cards, CARD, keep_raw).alias("_cards"),
-    )
+    read_keys = F.array(*[F.lit(k) for k in READ_CARD_KEYS])
+    key_maps = F.try_variant_get(F.col("_v"), "$", "array<map<string,variant>>")
+    extra_keys = F.transform(key_maps, lambda m: F.array_except(F.map_keys(m), read_keys))
+    staged = parsed.select(*env.columns, payload_ok.alias("_payload_ok"), raw_cards.alias("_raw"), extra_keys.alias("_extra"))
+    typed = staged.select(*env.columns, "_payload_ok", "_extra", nest_array("_raw", CARD, keep_raw).alias("_cards"))
     reject = (
         F.when(F.col("field_count") < 6, fault("short_line", "envelope"))
         .when(~F.col("_payload_ok"), fault("payload_not_array", "envelope"))
         .otherwise(F.coalesce(first_fault(F.col("_cards")), no_fault()))
     )
-    with_reject = typed.select(*env.columns, "_cards", reject.alias("reject"))
+    with_reject = typed.select(*env.columns, "_cards", "_extra", reject.alias("reject"))
     accepted = F.col("reject").isNull()
     out = [c for c in env.columns if c != "line"]
     return with_reject.select(
         *out,
+        F.sha2(F.col("line"), 256).alias("line_sha"),
         "reject",
         F.when(~accepted, F.col("line")).alias("line"),
-        F.when(accepted, strip_faults(F.col("_cards"), CARD)).otherwise(F.array()).alias("cards"),
+        F.when(accepted, F.zip_with(F.expr(strip_faults_sql("_cards", CARD, keep_raw)), F.col("_extra"), lambda c, k: c.withField("unknown_keys", k)))
+        .otherwise(F.array())
+        .alias("cards"),
     )
 
 
+# Card keys the card table reads, plus its two child arrays.
+READ_CARD_KEYS = tuple(f.key for f in CARD.fields) + tuple(key for key, _ in CARD.children)
+
+
 def accepted_orders(nested: DataFrame) -> DataFrame:
     """The lines of ``nest_orders`` that were not rejected."""
     return nested.filter(F.col("reject").isNull())
@@ -82,9 +92,14 @@ def rejects(nested: DataFrame) -> DataFrame:
 
 
 def card_rows(orders: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted orders to one row per card, keeping the card's typed child arrays."""
+    """Accepted orders to one row per card, keeping the card's typed child arrays.
+
+    Rejected lines carry an empty ``cards`` array, so no filter is needed:
+    a filter on the computed ``reject`` column would be pushed below the
+    projection and make Spark evaluate the whole parse twice.
+    """
     parents = ["line_id", *extra, "order_no", "created_time"]
-    rows = explode_level(accepted_orders(orders), "cards", CARD, parents)
+    rows = explode_level(orders, "cards", CARD, parents)
     head = ["line_id", "card_pos", "order_no", "created_time", *extra]
     rest = [c for c in rows.columns if c not in head]
     return rows.select(*head, *rest)
@@ -94,13 +109,16 @@ def _columns(df: DataFrame, drop: tuple[str, ...]) -> list[str]:
     return [c for c in df.columns if c not in drop]
 
 
-CARD_CHILDREN = ("bills", "deposits", "bills_json", "deposits_json")
+CARD_CHILDREN = ("bills", "deposits", "bills_json", "deposits_json", "unknown_keys")
 BILL_CHILDREN = ("installments", "shopping_sheets", "installments_json", "shopping_sheets_json")
 
 
-def cards(orders: DataFrame) -> DataFrame:
-    """One row per card of every accepted line (see ``CARD`` for the columns)."""
-    rows = card_rows(orders)
+def cards(orders: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per card of every accepted line (see ``CARD`` for the columns).
+
+    ``extra`` names further line columns (such as ``received_at``) to repeat.
+    """
+    rows = card_rows(orders, extra)
     return rows.select(*_columns(rows, CARD_CHILDREN))
 
 
@@ -110,17 +128,17 @@ def bill_rows(card_rows_df: DataFrame) -> DataFrame:
     return explode_level(card_rows_df, "bills", BILL, parents)
 
 
-def bills(orders: DataFrame, keep_raw: bool = False) -> DataFrame:
+def bills(orders: DataFrame, keep_raw: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per bill, every card column repeated.
 
     With ``keep_raw`` (needs ``nest_orders(..., keep_raw=True)``) the card's
     ``bills`` and ``deposits`` texts and the bill's ``installments`` and
     ``shopping_sheets`` texts are added, as the full-width table carries them.
     """
-    rows = bill_rows(card_rows(orders))
+    rows = bill_rows(card_rows(orders, extra))
     if not keep_raw:
         return rows.select(*_columns(rows, CARD_CHILDREN + BILL_CHILDREN))
-    card_cols = ["line_id", "card_pos", "order_no", "created_time"] + CARD.columns()
+    card_cols = ["line_id", "card_pos", "order_no", "created_time", *extra] + CARD.columns()
     bill_cols = [BILL.pos] + BILL.columns()
     return rows.select(
         *card_cols,
@@ -132,19 +150,19 @@ def bills(orders: DataFrame, keep_raw: bool = False) -> DataFrame:
     )
 
 
-def installments(orders: DataFrame, outer: bool = False) -> DataFrame:
+def installments(orders: DataFrame, outer: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per installment plan, every bill column repeated.
 
     With ``outer`` a bill without plans gives one row of NULL plan fields.
     """
-    rows = bill_rows(card_rows(orders))
+    rows = bill_rows(card_rows(orders, extra))
     parents = _columns(rows, CARD_CHILDREN + BILL_CHILDREN)
     return explode_level(rows, "installments", INSTALLMENT, parents, outer=outer, keep_children=False)
 
 
-def shopping_sheets(orders: DataFrame) -> DataFrame:
+def shopping_sheets(orders: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per card transaction, every bill column repeated."""
-    rows = bill_rows(card_rows(orders))
+    rows = bill_rows(card_rows(orders, extra))
     parents = _columns(rows, CARD_CHILDREN + BILL_CHILDREN)
     return explode_level(rows, "shopping_sheets", SHOPPING_SHEET, parents, keep_children=False)
 
@@ -156,14 +174,14 @@ def deposit_defaults() -> dict:
     }
 
 
-def deposits(orders: DataFrame, sentinel: bool = True) -> DataFrame:
+def deposits(orders: DataFrame, sentinel: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per deposit, every card column repeated.
 
     With ``sentinel`` a card without deposits gets one row with a NULL
     ``deposit_pos``, 9999.0 in the numbers and '9999' in the texts, so every
     card appears; without it such cards give no row.
     """
-    rows = card_rows(orders)
+    rows = card_rows(orders, extra)
     parents = _columns(rows, CARD_CHILDREN)
     return explode_level(
         rows, "deposits", DEPOSIT, parents, outer=sentinel, defaults=deposit_defaults() if sentinel else None, keep_children=False

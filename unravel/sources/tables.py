@@ -13,6 +13,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow input over the cluster's cores before CPU-heavy parsing.
+
+    A small file scans as one or two partitions, which would leave most
+    cores idle while every line's JSON is parsed.  Only then are rows dealt
+    round-robin to ``min_partitions`` (default: the default parallelism).  A
+    large input already scans as many splits and is returned as it is, so
+    no shuffle is added where the data is big.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as one row per physical line.
 
