@@ -22,6 +22,19 @@ from unravel.sources.tables import read_table, spread
 EXPORTS = "loan_exports"
 ISSUERS = "issuer_banks"
 
+# The envelope split in DuckDB SQL over the loan_exports table, to test parse_envelope.
+PARSE_ENVELOPE_SQL = """
+SELECT line_id,
+       CAST(len(string_split(line, chr(9))) AS INTEGER) AS field_count,
+       string_split(line, chr(9))[1] AS order_no,
+       string_split(line, chr(9))[2] AS customerid,
+       string_split(line, chr(9))[3] AS created_time,
+       string_split(line, chr(9))[4] AS effective_date,
+       string_split(line, chr(9))[5] AS loan_status,
+       string_split(line, chr(9))[6] AS data
+FROM loan_exports
+"""
+
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export lines, spread over the cores when the table is small."""
