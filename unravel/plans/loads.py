@@ -130,3 +130,73 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_new_files(lines, out)
     result = load_new_files(lines, out)
     return result.select("source_file", "lines", "accepted", F.col("load_run").cast("int").alias("load_run"))
+
+
+def _committed_version(spark: SparkSession, path: str) -> int:
+    marker = os.path.join(path, "_committed")
+    if not exists(spark, marker):
+        return 0
+    return spark.read.parquet(marker).agg(F.max("version")).first()[0] or 0
+
+
+def merged_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The latest committed version of a merged table (``current``, a statement table or ``rejects``)."""
+    version = _committed_version(spark, path)
+    return spark.read.parquet(os.path.join(path, f"v={version}", name))
+
+
+def merge_latest_orders(lines: DataFrame, path: str) -> int:
+    """Merge a batch of export lines so the tables hold only each order's latest accepted version.
+
+    The current version of an order number is its accepted line with the
+    latest ``received_at`` (ties: larger ``line_id``).  Rejected lines never
+    replace a version, and lines older than the stored version are ignored,
+    so batches may arrive in any order.  Each merge writes a new version
+    folder: rows of replaced orders are removed (anti-join on order_no) and
+    the new current lines' rows added; a version becomes visible only when
+    its commit marker is written.  Returns the committed version number.
+    """
+    from unravel.plans.analytics import current_versions
+
+    spark = lines.sparkSession
+    version = _committed_version(spark, path)
+    nested_path = os.path.join(path, "_orders", f"v={version + 1}")
+    S.nest_orders(lines).drop("data").write.mode("overwrite").parquet(nested_path)
+    nested = spark.read.parquet(nested_path)
+    cand = current_versions(nested)
+    if version:
+        old = merged_table(spark, path, "current")
+        joined = cand.alias("n").join(old.alias("o"), "order_no", "full")
+        newer = F.col("o.line_id").isNull() | (F.col("n.line_id").isNotNull() & (F.struct("n.received_at", "n.line_id") > F.struct("o.received_at", "o.line_id")))
+        cols = ["line_id", "customerid", "created_time", "loan_status", "received_at", "card_count"]
+        current = joined.select(
+            "order_no",
+            *[F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in cols],
+            (F.coalesce(F.col("n.versions"), F.lit(0)) + F.coalesce(F.col("o.versions"), F.lit(0))).cast("int").alias("versions"),
+            newer.alias("_replaced"),
+        )
+    else:
+        current = cand.withColumn("_replaced", F.lit(True))
+    out = os.path.join(path, f"v={version + 1}")
+    current.drop("_replaced").write.mode("overwrite").parquet(os.path.join(out, "current"))
+    current = spark.read.parquet(os.path.join(out, "current"))
+    winners = nested.join(current.select("line_id"), "line_id", "left_semi")
+    replaced = current.join(cand.select("order_no", F.col("line_id").alias("_new")), "order_no").filter(F.col("line_id") == F.col("_new")).select("order_no")
+    fresh = S.statement_tables(winners)
+    for name, df in fresh.items():
+        merged = df
+        if version:
+            kept = merged_table(spark, path, name).join(replaced, "order_no", "left_anti").select(*df.columns)
+            merged = kept.unionByName(df)
+        merged.write.mode("overwrite").parquet(os.path.join(out, name))
+    spark.createDataFrame([(version + 1,)], "version int").write.mode("append").parquet(os.path.join(path, "_committed"))
+    return version + 1
+
+
+def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge ``loan_exports`` into order-level tables; returns each order number's current version."""
+    out = work_dir(spark, "latest-orders")
+    merge_latest_orders(spread(read_table(spark, data_dir, EXPORTS)), out)
+    return merged_table(spark, out, "current").select(
+        "order_no", "line_id", "customerid", "created_time", "loan_status", "versions", F.col("card_count").cast("int").alias("card_count")
+    )
