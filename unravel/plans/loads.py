@@ -42,7 +42,11 @@ def flatten_statements(lines: DataFrame, path: str, on_error: str = "quarantine"
     spark = lines.sparkSession
     nested_path = os.path.join(path, "orders")
     S.nest_orders(lines).drop("data").write.parquet(nested_path)
-    nested = spark.read.parquet(nested_path)
+    return flatten_landed(spark.read.parquet(nested_path), path, on_error)
+
+
+def flatten_landed(nested: DataFrame, path: str, on_error: str = "quarantine") -> dict[str, str]:
+    """Write the five statement tables and rejects from landed nested orders."""
     rejected = S.rejects(nested)
     if on_error == "fail":
         first = rejected.select("line_id", "reason", "level").limit(1).collect()
@@ -64,16 +68,19 @@ def _counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
 
 def statement_export_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole export job over ``loan_exports``; returns the rows written per table."""
+    from unravel.plans.exports import orders
+
     out = work_dir(spark, "statements")
-    written = flatten_statements(spread(read_table(spark, data_dir, EXPORTS)), out)
+    written = flatten_landed(orders(spark, data_dir), out)
     return _counts(spark, {n: written[n] for n in (*TABLE_NAMES, "rejects")})
 
 
 def export_to_nested_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land accepted lines as a typed nested order table; returns card and bill counts per line."""
+    from unravel.plans.exports import orders
+
     out = work_dir(spark, "nested-orders")
-    nested = S.nest_orders(spread(read_table(spark, data_dir, EXPORTS))).drop("data")
-    nested.filter(F.col("reject").isNull()).drop("line").write.parquet(out)
+    orders(spark, data_dir).filter(F.col("reject").isNull()).drop("line").write.parquet(out)
     landed = spark.read.parquet(out)
     return landed.select(
         "line_id",
