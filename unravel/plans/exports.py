@@ -86,9 +86,9 @@ def flatten_shopping_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def shopping_from_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction fields read from each bill's installment plans, one row per plan.
 
-    This is the flattening the original job performed by mistake: the
-    transaction field list applied to the ``installments`` array.  It only
-    shares ``amount_money``, ``currency_type``, ``post_date`` and
+    A compatibility table for consumers of the older transaction layout,
+    which applied the transaction field list to the ``installments`` array.
+    It only shares ``amount_money``, ``currency_type``, ``post_date`` and
     ``trans_date`` with the plan keys; every other field is NULL.
     """
     from unravel.plans.statement_spec import SHOPPING_SHEET
