@@ -17,7 +17,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,13 @@ from unravel.session import work_dir
 #: Distinct words whose ids a worker keeps; a full store starts anew.
 WORDS_KEPT = 700_000
 DOCS_AT_ONCE = 500
+#: ASCII punctuation that may stand around a word. An apostrophe can begin a contraction, so it is none.
+AROUND_WORDS = "".join(c for c in punctuation if c != "'")
+#: Letters whose lower case depends on their neighbours or has two characters.
+UNEVEN_CASE = frozenset("\u03a3\u0130")
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+#: Byte-level models write printable bytes as themselves and the others, in order, as characters from 256 on.
+BYTE_ALPHABET = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 _PARTS = "part int, path string, first_id long, documents long, tokens long, width int"
 
 
@@ -40,24 +50,60 @@ class WordEncoder:
 
     The model must never join characters across a space or a line break, which
     holds for models that split words off before merging and drop white space.
+    Most new words are letters with punctuation around them.  Where the model
+    lower-cases, composes and splits those as usual (which is tried out on a
+    few words), its merges are called on the letters alone, and the many words
+    that differ in punctuation only share the work.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int, dtype: str):
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merges = self.tokenizer.model
         self.end = np.array([end_id], dtype).tobytes()
-        self.dtype = dtype
+        self.dtype, self.kind = dtype, np.dtype(dtype).char
         self.known: dict[str, bytes] = {}
+        self.letters: dict[str, bytes] = {}
+        tried = ["The", "\u00c9t\u00e9", "stra\u00dfe", "word", "\u0416\u0443\u043a", "\u8a9e"]
+        self.splits = all(self._letters(w) == self._whole(w) and self._whole(f'"{w}!,') == self._whole('"') + self._whole(w) + self._whole("!,") for w in tried)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes() if text else b""
+
+    def _letters(self, word: str) -> bytes:
+        """Ids of a run of composed letters, from the model's merges over its byte alphabet."""
+        word = word.lower()
+        if word not in self.letters:
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_ALPHABET)
+            self.letters[word] = array(self.kind, [t.id for t in self.merges.tokenize(spelled)]).tobytes()
+        return self.letters[word]
+
+    def _word(self, word: str) -> bytes:
+        core = word.strip(AROUND_WORDS)
+        if not self.splits or not core.isalpha() or "<" in word:
+            return self._whole(word)
+        if not core.isascii() and (UNEVEN_CASE.intersection(core) or not is_normalized("NFC", core)):
+            return self._whole(word)
+        if core == word:
+            return self._letters(word)
+        lead, tail = word.split(core, 1)
+        return (self._known(lead) if lead else b"") + self._letters(core) + (self._known(tail) if tail else b"")
+
+    def _known(self, word: str) -> bytes:
+        if word not in self.known:
+            self.known[word] = self._whole(word)
+        return self.known[word]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids with the end id, as packed integers."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for word, encoded in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, self.dtype).tobytes()
+        if len(self.letters) > WORDS_KEPT:
+            self.letters.clear()
+        for word in set().union(*split).difference(self.known):
+            self.known[word] = self._word(word)
         ids = self.known.__getitem__
         return [b"".join(map(ids, words)) + self.end for words in split]
 
