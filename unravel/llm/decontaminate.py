@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unravel.llm.frames import BROADCAST_ROWS, documents, stored, unused
+from unravel.llm.frames import BROADCAST_ROWS, documents, stored, without_ids
 from unravel.llm.words import ALPHANUMERIC, U64, runs, word_hashes
 
 WINDOW = 10
@@ -156,8 +156,8 @@ def contamination(
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``docs`` without the documents that hold a benchmark window; a null id is never dropped."""
-    hit = contamination(docs, benchmark, id_column).where("n_hit > 0").select(F.col(id_column).alias(unused(docs, "hit")))
-    return docs.join(hit, F.col(id_column).cast("long") == hit[0], "left_anti")
+    hit = contamination(docs, benchmark, id_column).where("n_hit > 0")
+    return without_ids(docs, hit.select(id_column), id_column)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,13 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
+def without_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose id is in the one column of ``ids``; rows without an id stay."""
+    gone = unused(docs, "gone")
+    listed = stored(ids.toDF(gone).where(F.col(gone).isNotNull()).distinct(), "removed-ids")
+    return docs.join(narrow(listed), docs[id_column].cast("long") == F.col(gone), "left_anti")
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unravel.llm.frames import documents, narrow, stored
+from unravel.llm.frames import documents, narrow, stored, without_ids
 from unravel.llm.links import components, linked_groups
 from unravel.llm.words import U64, shingle_sets
 
@@ -161,6 +161,20 @@ def similarity_groups(
     )
 
 
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with only the document of the smallest id of each group, and one row for a repeated id.
+
+    Documents without words or without an id stay.
+    """
+    groups = stored(similarity_groups(docs, id_column, text_column), "groups")
+    kept = without_ids(docs, groups.where(F.col(id_column) != F.col("component_id")).select(id_column), id_column)
+    repeated = groups.where("component_id is not null").groupBy(id_column).count().where("count > 1").limit(1).count()
+    if not repeated:
+        return kept
+    known = F.col(id_column).isNotNull()
+    return kept.where(known).dropDuplicates([id_column]).union(kept.where(~known))
+
+
 def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: five-word shingles, Jaccard similarity of 0.8 or more."""
     return similarity_groups(documents(spark, data_dir))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unravel.llm.frames import documents, unused
+from unravel.llm.frames import documents, without_ids
 from unravel.llm.words import ALPHANUMERIC, U64, shingle_sets, word_hashes
 
 #: Labelled texts that the model is fitted on; the choice is by hash of the id.
@@ -175,10 +175,8 @@ def graded(docs: DataFrame, model: OrdinalModel, id_column: str = "doc_id", text
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the model, fitted on their labelled part, finds toxic."""
-    bad = unused(docs, "toxic")
-    model = train(docs, labels)
-    marked = graded(docs, model).where("toxic").select(F.col("doc_id").alias(bad)).distinct()
-    return docs.join(marked, docs["doc_id"] == marked[bad], "left_anti")
+    marked = graded(docs, train(docs, labels)).where("toxic")
+    return without_ids(docs, marked.select("doc_id"))
 
 
 def labels_table(spark: SparkSession, data_dir: str) -> DataFrame:
