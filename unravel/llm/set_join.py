@@ -32,8 +32,9 @@ from unravel.llm.words import U64, shingle_sets
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: Entries of the shingle load table (a power of two); its size never grows with the corpus.
-LOAD_BITS = 20
+#: Slots of the shingle load table, as a power of two.  Its size never grows with the corpus by itself;
+#: more slots tell frequent shingles apart in a larger one.  Results don't depend on it.
+LOAD_BITS = 22
 _BLOCK_BITS = 12
 #: Texts hashed together: bounds a task's memory for many long texts.
 TEXTS_AT_ONCE = 500
@@ -51,7 +52,7 @@ def shingle_loads(texts: DataFrame, column: str, words: int = SHINGLE_WORDS) ->
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 sets = shingle_sets(batch.column(0).slice(at, TEXTS_AT_ONCE), words)
-                table += np.bincount((np.concatenate(sets) >> U64(64 - LOAD_BITS)).astype(np.int64), minlength=len(table))
+                np.add.at(table, (np.concatenate(sets) >> U64(64 - LOAD_BITS)).astype(np.int64), 1)
         if table.any():
             blocks = np.minimum(table, 2**31 - 1).astype(np.int32).reshape(-1, 1 << _BLOCK_BITS)
             yield pa.RecordBatch.from_pydict({"block": np.arange(len(blocks)), "counts": [b.tobytes() for b in blocks]})
