@@ -28,7 +28,7 @@ from unravel.llm.frames import documents, unused
 SPACE = "▁"
 END_ID = 2
 #: Distinct words and runs that a worker keeps; a full store starts anew.
-KEPT = 600_000
+KEPT = 400_000
 DOCS_AT_ONCE = 200
 #: No token spans two of these runs: a line break alone; spaces, and the letters or the other characters after them.
 _RUNS = pattern(rf"\n|{SPACE}*(?:[^\W\d_²³¹]+|(?:(?!{SPACE}|\n)[\W\d_²³¹])+)|{SPACE}+")
