@@ -91,8 +91,9 @@ def learn(rows: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
             used = np.flatnonzero(seen)
             yield pa.RecordBatch.from_pydict({"lang": [lang], "slots": [used], "counts": [seen[used]], "scripts": [scripts]})
 
-    chosen = rows.where("text is not null and lang is not null").orderBy(F.xxhash64("id"), "id").select("text", "lang").limit(texts)
-    counted = chosen.mapInArrow(count, "lang string, slots array<long>, counts array<long>, scripts array<long>").toArrow()
+    known = rows.where("id is not null and text is not null and lang is not null")
+    chosen = F.broadcast(known.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(texts))
+    counted = known.join(chosen, "id").select("text", "lang").mapInArrow(count, "lang string, slots array<long>, counts array<long>, scripts array<long>").toArrow()
     names = sorted(set(counted["lang"].to_pylist()))
     seen, scripts = np.full((1 << _SLOT_BITS, len(names)), 0.5), np.zeros((len(_NAMES) + 1, len(names)))
     for lang, slots, counts, own in zip(*(counted[c].to_pylist() for c in ("lang", "slots", "counts", "scripts"))):
