@@ -34,8 +34,8 @@ def is_bad_number(s: Column) -> Column:
 
 
 def to_double(s: Column) -> Column:
-    """Text to double; missing spellings give NULL, commas are ignored."""
-    return F.when(is_null_number(s), F.lit(None).cast("double")).otherwise(_unsep(s).try_cast("double"))
+    """Decimal text to double; missing spellings and any other text give NULL, commas are ignored."""
+    return F.when(~is_null_number(s) & _unsep(s).rlike(DECIMAL_NUMBER), _unsep(s).try_cast("double"))
 
 
 def to_long(s: Column) -> Column:

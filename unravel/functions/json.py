@@ -13,51 +13,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that structure JSON outside strings.
-_STRUCTURAL = "[]{},:"
-# A JSON string literal, escapes included; possessive quantifiers keep the
-# regex engine from backtracking (or recursing) on long strings.
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# A JSON number as written, in any spelling.
-_NUMBER_LITERAL = r"-?[0-9][0-9.eE+\-]*+"
-_JSON_SPACE = r"[ \t\n\r]+"
+# A number that no document holds; it stands after the text in the wrapped parse.
+_END_MARK = 7305126490217731853
 
 
-def _structural_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.translate(text, _STRUCTURAL, ""))
+def parse(text: Column) -> Column:
+    """Parse JSON text into a VARIANT; NULL when the text does not start with a valid value."""
+    return F.try_parse_json(text)
 
 
-def _signature_length(text: Column) -> Column:
-    """Length of the text with each string and number reduced to one letter and spaces removed."""
-    t = F.regexp_replace(text, _STRING_LITERAL, "s")
-    t = F.regexp_replace(t, _NUMBER_LITERAL, "n")
-    t = F.regexp_replace(t, _JSON_SPACE, "")
-    return F.length(t)
+def wrapped_sql(text: str) -> str:
+    """SQL text: the text parsed as the first element of an array whose second is the end mark."""
+    return f"try_parse_json(concat('[', {text}, ',{_END_MARK}]'))"
 
 
-def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text does not start with a valid value."""
-    return F.try_parse_json(text)
+def is_wrapped_single_sql(wrapped: str) -> str:
+    """SQL text: whether a wrapped parse holds exactly one value before the end mark."""
+    return f"coalesce(try_variant_get({wrapped}, '$[1]', 'bigint') = {_END_MARK}, false)"
 
 
-def is_single_value(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is exactly one JSON value, with nothing but spaces after it.
+def is_single_value(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value, with nothing but spaces around it.
 
     ``try_parse_json`` stops after the first complete value and ignores the
-    rest.  For an array or object, the trimmed text must end with the
-    bracket that closes its first one, and hold as many structural
-    characters (brackets, commas, colons) as the re-serialised value: any
-    trailing value adds some, and trailing text without them leaves a
-    different last character.  One ``translate`` pass replaces a regex
-    scan.  Scalars, which are rare, compare token signatures instead.
+    rest, so the text is parsed inside an array, followed by a mark.  Only a
+    single valid value leaves the mark in second place: further values move
+    it, and a stray bracket ends the array before it.
     """
-    t = F.trim(text, F.lit(" \t\r\n"))
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    closes = ((first == "[") & (last == "]")) | ((first == "{") & (last == "}"))
-    container = closes & (_structural_count(text) == _structural_count(F.to_json(parsed)))
-    scalar = _signature_length(text) == _signature_length(F.to_json(parsed))
-    return F.when(parsed.isNull(), F.lit(False)).when(first.isin("[", "{"), container).otherwise(scalar)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
+    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == _END_MARK, F.lit(False))
 
 
 def is_null(v: Column) -> Column:
@@ -70,25 +54,6 @@ def as_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def array_of(v: Column, element_type: str) -> Column:
-    """The elements of a child array, inline or encoded as a JSON string.
-
-    Missing, JSON null and an empty string give an empty array.  A value
-    that is not an array, nor a string holding one, gives NULL.  Elements
-    that do not fit ``element_type`` (for a struct: non-objects) are NULL.
-    """
-    target = f"array<{element_type}>"
-    text = F.try_variant_get(v, "$", "string")
-    from_text = F.when(text == "", F.array().cast(target)).otherwise(F.try_variant_get(F.try_parse_json(text), "$", target))
-    return F.when(is_null(v), F.array().cast(target)).otherwise(F.coalesce(F.try_variant_get(v, "$", target), from_text))
-
-
-def child_text(v: Column) -> Column:
-    """The JSON text of a child array; the decoded text when it came encoded as a string."""
-    is_text = F.try_variant_get(v, "$", "array<variant>").isNull() & F.try_variant_get(v, "$", "string").isNotNull()
-    return F.when(is_null(v), F.lit(None).cast("string")).when(is_text, F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
-
-
 def element_text(v: Column) -> Column:
     """One array element as JSON text; a JSON null element gives NULL."""
     return F.when(is_null(v), F.lit(None).cast("string")).otherwise(F.to_json(v))

@@ -27,6 +27,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from unravel.functions.coerce import coerce_sql, is_bad_number_sql
+from unravel.functions.json import is_wrapped_single_sql, wrapped_sql
 from unravel.spec import SQL_TYPES, Level
 
 FAULT_TYPE = "struct<reason:string,level:string>"
@@ -77,7 +78,8 @@ def array_of_sql(v: str, element_type: str) -> str:
     target = f"array<{element_type}>"
     empty = f"CAST(array() AS {target})"
     text = f"try_variant_get({v}, '$', 'string')"
-    from_text = f"CASE WHEN {text} = '' THEN {empty} ELSE try_variant_get(try_parse_json({text}), '$', '{target}') END"
+    wrapped = wrapped_sql(text)
+    from_text = f"CASE WHEN {text} = '' THEN {empty} WHEN {is_wrapped_single_sql(wrapped)} THEN try_variant_get({wrapped}, '$[0]', '{target}') END"
     return f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN {empty} ELSE coalesce(try_variant_get({v}, '$', '{target}'), {from_text}) END"
 
 

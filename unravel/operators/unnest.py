@@ -110,6 +110,6 @@ def explode_json(df: DataFrame, column: str, keep: Sequence[str] = (), pos: str
     element gives NULL.
     """
     v = J.parse(F.col(column))
-    arr = F.when(J.is_single_value(F.col(column), v), F.try_variant_get(v, "$", "array<variant>"))
+    arr = F.when(J.is_single_value(F.col(column)), F.try_variant_get(v, "$", "array<variant>"))
     exploded = df.select(*keep, F.posexplode(arr).alias(pos, "_e"))
     return exploded.select(*keep, pos, J.element_text(F.col("_e")).alias(element))

@@ -50,7 +50,7 @@ def nest_orders(lines: DataFrame, keep_raw: bool = False, keep: tuple[str, ...]
     env = lines.select(*keep, "line", count, *fields)
     parsed = env.select("*", J.parse(F.col("data")).alias("_v"))
     raw_cards = F.try_variant_get(F.col("_v"), "$", f"array<{raw_type(CARD)}>")
-    payload_ok = J.is_single_value(F.col("data"), F.col("_v")) & raw_cards.isNotNull()
+    payload_ok = J.is_single_value(F.col("data")) & raw_cards.isNotNull()
     read_keys = F.array(*[F.lit(k) for k in READ_CARD_KEYS])
     key_maps = F.try_variant_get(F.col("_v"), "$", "array<map<string,variant>>")
     extra_keys = F.transform(key_maps, lambda m: F.array_except(F.map_keys(m), read_keys))
