@@ -3,9 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from unravel.llm import links, passages, set_join
+from unravel.llm.words import outline
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -57,6 +60,24 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_outlines_never_rule_out_a_link(spark):
+    rng = random.Random(5)
+    rows = []
+    for size in (1, 5, 60, 900, 5000):
+        for edits in (0, 0.05, 0.1, 0.12, 0.5):
+            a = np.array([rng.getrandbits(64) for _ in range(size)], np.uint64)
+            b = np.concatenate([a[int(size * edits) :], np.array([rng.getrandbits(64) for _ in range(int(size * edits))], np.uint64)])
+            shared = len(set(a.tolist()) & set(b.tolist()))
+            rows.append((size, outline(a).tolist(), outline(b).tolist(), 100 * shared >= 80 * (2 * size - shared)))
+    rows.append((3, None, rows[0][1], False))
+    n = F.col("n")
+    found = spark.createDataFrame(rows, "n long, a array<long>, b array<long>, linked boolean").select(
+        "n", "a", "linked", links.outlines_allow(n, F.col("a"), n, F.col("b"), 80).alias("allowed")
+    ).collect()
+    assert all(r.allowed for r in found if r.linked or r.a is None)
+    assert not found[14].allowed
+
+
 def test_groups_match_all_pairs(spark, copies):
     docs = spark.createDataFrame([(i, t, "x", 0) for i, t in copies], "doc_id long, text string, id string, n long").repartition(5)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in set_join.similarity_groups(docs).collect()}

@@ -4,11 +4,11 @@ The index has one list per key (a shared shingle, or a shared band of
 minimum hashes); items that are similar enough meet in some list.  A large
 group of copies fills its lists with pairs that nobody needs: once two items
 are known to be in one group, their comparison adds nothing.  So every item
-is first compared with a few hubs of its lists, which joins nearly all copies,
-and only pairs that are still in different groups are then compared, skipping
-whole blocks of a list whose sizes and positions rule a link out.  Every pair
-of a list is thus compared, ruled out by a bound, or already answered by the
-groups of its two items.
+is first compared with a few hubs of its lists, which joins nearly all copies.
+Only pairs that are still in different groups are then compared, skipping whole
+blocks of a list whose sizes and positions rule a link out, and single pairs
+whose outlines do.  Every pair of a list is thus compared, ruled out by an exact
+bound, or already answered by the groups of its two items.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unravel.llm.frames import stored
+from unravel.llm.words import OUTLINE_BITS
 
 #: Different hubs that the lists of one item can offer it.
 HUBS = 8
@@ -67,11 +68,22 @@ def can_link(n: Column, pos: Column, other_n: Column, other_pos: Column, percent
     return (100 + percent) * (F.least(n - pos, other_n - other_pos)) >= percent * (n + other_n)
 
 
-def linked_groups(entries: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def outlines_allow(n: Column, outline: Column, other_n: Column, other_outline: Column, percent: int) -> Column:
+    """Whether two sets can be similar enough by their outlines (see ``words.outline``).
+
+    Each bit that only one outline has stands for at least one element that
+    only that set has, so this never rules out a link.  A null outline allows all.
+    """
+    apart = sum((F.bit_count(outline[i].bitwiseXOR(other_outline[i])) for i in range(OUTLINE_BITS // 64)), F.lit(0))
+    return F.coalesce((100 + percent) * apart <= (100 - percent) * (n + other_n), F.lit(True))
+
+
+def linked_groups(entries: DataFrame, outlines: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(a, b) edges that connect all items which ``compare`` links, directly or through others.
 
     ``entries``: index lists with long columns ``key``, ``id``, ``n`` (size of
     the item's set) and ``pos`` (the key's position in the item's order).
+    ``outlines``: one row per id with the ``outline`` of its set, or null.
     ``compare`` takes distinct pairs (a, b) with a > b and returns those that
     are linked.
     """
@@ -86,11 +98,11 @@ def linked_groups(entries: DataFrame, compare: Callable[[DataFrame], DataFrame],
     tried = stored(_ordered(star.select("id", "hub.id")), "hub-pairs")
     links = stored(compare(tried), "hub-links")
 
-    groups = components(links)
-    own = lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    own = lists.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = own.groupBy("key", "component").agg(F.count("*").alias("members"))
     mixed = parts.groupBy("key").agg(F.count("*").alias("parts"), F.max_by("component", "members").alias("main")).where("parts > 1")
-    open_lists = stored(own.join(mixed.select("key", "main"), "key").withColumn("block", F.floor(F.col("pos") / BLOCK)), "open-lists")
+    outlined = own.join(mixed.select("key", "main"), "key").join(outlines, "id", "left")
+    open_lists = stored(outlined.withColumn("block", F.floor(F.col("pos") / BLOCK)), "open-lists")
 
     blocks = open_lists.groupBy("key", "block").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.min("pos").alias("first"))
     probes = open_lists.where("component != main").drop("main", "block")
@@ -98,12 +110,12 @@ def linked_groups(entries: DataFrame, compare: Callable[[DataFrame], DataFrame],
     fits = (100 + percent) * most_shared >= percent * (F.col("n") + F.col("least_n"))
     reached = probes.join(blocks, "key").where(fits).drop("least_n", "most_n", "first")
     there = open_lists.select(
-        "key", "block", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "pos", "component"))
+        "key", "block", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "pos", "component", "outline"))
     )
     cross = reached.join(there, ["key", "block"]).where(
         (F.col("component") != F.col("other_component"))
         & can_link(F.col("n"), F.col("pos"), F.col("other_n"), F.col("other_pos"), percent)
+        & outlines_allow(F.col("n"), F.col("outline"), F.col("other_n"), F.col("other_outline"), percent)
     )
     rest = stored(_ordered(cross.select("id", "other_id")).join(tried, ["a", "b"], "left_anti"), "cross-pairs")
     return links.union(compare(rest))
-

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from unravel.llm.frames import documents, narrow, stored, unused
 from unravel.llm.links import components, linked_groups
 from unravel.llm.set_join import PERCENT, SHINGLE_WORDS, similar_pairs
-from unravel.llm.words import BETWEEN_SPACES, U64, mixed, shingle_sets, word_hashes
+from unravel.llm.words import BETWEEN_SPACES, U64, mixed, outline, shingle_sets, word_hashes
 
 MIN_WORDS = 50
 RECALL = 0.999
@@ -55,7 +55,7 @@ def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
 
 
 def paragraph_profiles(texts: DataFrame, min_words: int, words: int, percent: int) -> DataFrame:
-    """Every long paragraph of (id, text) rows: its place, set size, digests and band keys.
+    """Every long paragraph of (id, text) rows: its place, set size, digests, outline and band keys.
 
     ``source`` tells texts apart that share an id.  ``bands`` is null where the
     same task has already keyed an equal paragraph.
@@ -99,11 +99,11 @@ def paragraph_profiles(texts: DataFrame, min_words: int, words: int, percent: in
                         "id": pa.array(doc, pa.int64()), "source": pa.array(source, pa.int64()), "paragraph": pa.array(place, pa.int32()),
                         "words": pa.array(counts[long], pa.int64()), "n": pa.array([len(s) for s in sets], pa.int64()),
                         "digest": pa.array([d[0] for d in digests], pa.int64()), "digest2": pa.array([d[1] for d in digests], pa.int64()),
-                        "bands": pa.array(keys, pa.list_(pa.int64())),
+                        "outline": pa.array([outline(s) for s in sets], pa.list_(pa.int64())), "bands": pa.array(keys, pa.list_(pa.int64())),
                     }
                 )
 
-    schema = "id long, source long, paragraph int, words long, n long, digest long, digest2 long, bands array<long>"
+    schema = "id long, source long, paragraph int, words long, n long, digest long, digest2 long, outline array<long>, bands array<long>"
     return texts.select("id", F.xxhash64("id", "text").alias("source"), "text").mapInArrow(profile, schema)
 
 
@@ -135,8 +135,8 @@ def repeated_passages(
         lines = texts.withColumn("source", F.xxhash64("id", "text")).join(narrow(places), "source")
         return similar_pairs(pairs, lines.select(F.col("node").alias("id"), line.alias("text")), words, percent)
 
-    groups = components(equal.union(linked_groups(entries, compare, percent)))
-    copies = stored(found.drop("bands").join(groups.withColumnRenamed("id", "node"), "node"), "passage-copies")
+    groups = components(equal.union(linked_groups(entries, found.select(F.col("node").alias("id"), "outline"), compare, percent)))
+    copies = stored(found.drop("outline", "bands").join(groups.withColumnRenamed("id", "node"), "node"), "passage-copies")
     per_group = copies.groupBy("component").agg(F.count("*").alias("copies"), F.min(F.struct("id", "source", "paragraph")).alias("first"))
     first = F.struct("id", "source", "paragraph").eqNullSafe(F.col("first"))
     return copies.join(per_group, "component").select(

@@ -13,7 +13,8 @@ connect.  The join is exact: no candidate is capped, sampled or approximated.
 3. *Skip.*  ``links.linked_groups`` compares every document with a few hubs of
    its lists first.  A document very similar to a hub inherits the hub's
    group, so comparisons inside that group are answered already; for the rest,
-   whole blocks of index positions are skipped when they can't hold a partner.
+   whole blocks of index positions are skipped when they can't hold a partner,
+   and pairs when the outlines of their sets differ too much.
 4. *Compare.*  Candidate pairs are checked on their whole texts.
 """
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from unravel.llm.frames import documents, narrow, stored, without_ids
 from unravel.llm.links import components, linked_groups
-from unravel.llm.words import U64, shingle_sets
+from unravel.llm.words import U64, outline, shingle_sets
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -79,7 +80,7 @@ def shingle_loads(texts: DataFrame, column: str, words: int = SHINGLE_WORDS) ->
 
 
 def set_profiles(texts: DataFrame, loads: np.ndarray, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Per row of (id, text): id, n (set size), two digests of the set, and its indexed shingles in global order.
+    """Per row of (id, text): id, n (set size), two digests of the set, its outline, and its indexed shingles in global order.
 
     ``prefix`` is null for a set that the same task has indexed already.
     """
@@ -90,7 +91,7 @@ def set_profiles(texts: DataFrame, loads: np.ndarray, words: int = SHINGLE_WORDS
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                size, one, two, prefix = [], [], [], []
+                size, one, two, outlines, prefix = [], [], [], [], []
                 for own in shingle_sets(part.column(1), words):
                     n = len(own)
                     with np.errstate(over="ignore"):
@@ -98,6 +99,7 @@ def set_profiles(texts: DataFrame, loads: np.ndarray, words: int = SHINGLE_WORDS
                     size.append(n)
                     one.append(digest[0])
                     two.append(digest[1])
+                    outlines.append(outline(own))
                     if n and digest not in seen:
                         seen.add(digest)
                         rank = table.value[(own >> U64(64 - LOAD_BITS)).astype(np.int64)]
@@ -106,11 +108,11 @@ def set_profiles(texts: DataFrame, loads: np.ndarray, words: int = SHINGLE_WORDS
                     else:
                         prefix.append(None)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(size, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(prefix, pa.list_(pa.int64()))],
-                    names=["id", "n", "digest", "digest2", "prefix"],
+                    [part.column(0), pa.array(size, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()), pa.array(outlines, pa.list_(pa.int64())), pa.array(prefix, pa.list_(pa.int64()))],
+                    names=["id", "n", "digest", "digest2", "outline", "prefix"],
                 )
 
-    return texts.mapInArrow(profile, "id long, n long, digest long, digest2 long, prefix array<long>")
+    return texts.mapInArrow(profile, "id long, n long, digest long, digest2 long, outline array<long>, prefix array<long>")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -154,7 +156,9 @@ def similarity_groups(
     equal = named.join(classes, ["n", "digest", "digest2"]).where("id != b").select(F.col("id").alias("a"), "b")
 
     entries = named.select("id", "n", F.posexplode("prefix").alias("pos", "key")).select("key", "id", "n", F.col("pos").cast("long").alias("pos"))
-    links = linked_groups(entries, lambda pairs: similar_pairs(pairs, texts, words, percent), percent)
+    # An id with several texts has no outline of its own, so it is compared with every candidate.
+    outlines = named.groupBy("id").agg(F.when(F.min("digest") == F.max("digest"), F.any_value("outline")).alias("outline"))
+    links = linked_groups(entries, outlines, lambda pairs: similar_pairs(pairs, texts, words, percent), percent)
 
     groups = components(equal.union(links))
     return profiles.join(groups, "id", "left").select(

@@ -20,6 +20,8 @@ STRETCH = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _JOIN = U64(0xD6E8FEB86659FD93)
+#: Bits of a set's outline.
+OUTLINE_BITS = 1024
 
 _ascii_upper = np.arange(256, dtype=np.uint8)
 _ascii_upper[65:91] += 32
@@ -106,3 +108,10 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, length: int = 5) -> list[np.
         else:
             out.append(runs(words[a:b], b - a) if b > a else np.zeros(0, U64))
     return out
+
+
+def outline(own: np.ndarray) -> np.ndarray:
+    """A set of hashes as OUTLINE_BITS bits, packed into signed 64-bit numbers; each element sets one bit."""
+    bits = np.zeros(OUTLINE_BITS, bool)
+    bits[(own & U64(OUTLINE_BITS - 1)).astype(np.int64)] = True
+    return np.packbits(bits).view(np.int64)
