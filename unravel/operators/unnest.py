@@ -86,18 +86,6 @@ def unnest_json(
     return explode_level(typed, "_arr", level, keep, outer=outer, defaults=defaults, keep_children=False)
 
 
-def explode_records(df: DataFrame, column: str, keep: Sequence[str] = (), pos: str | None = None) -> DataFrame:
-    """One row per non-NULL element of a typed array of structs, its fields as columns.
-
-    Parent columns are dropped except ``keep``; ``pos`` names an optional
-    0-based position column.
-    """
-    if pos is None:
-        return df.select(*keep, F.inline(F.filter(F.col(column), lambda x: x.isNotNull())))
-    exploded = df.select(*keep, F.posexplode(column).alias(pos, "_e")).filter(F.col("_e").isNotNull())
-    return exploded.select(*keep, pos, "_e.*")
-
-
 def expand_struct(df: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFrame:
     """Every field of the struct ``column`` as its own top-level column."""
     return df.select(*keep, f"{column}.*")

@@ -233,12 +233,5 @@ def loan_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.loan_status_history(orders(spark, data_dir))
 
 
-def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every order number (see ``loads.merge_latest_orders`` for the table merge)."""
-    return A.current_versions(orders(spark, data_dir)).select(
-        "order_no", "line_id", "customerid", "created_time", "loan_status", "versions", "card_count"
-    )
-
-
 def order_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.order_feature_table(orders(spark, data_dir))

@@ -49,10 +49,6 @@ FROM tx WHERE s IS NOT NULL
 """
 
 
-def _size_or_null(c):
-    return F.when(F.col(c).isNotNull(), F.size(c)).cast("int")
-
-
 def snapshot_bills(snapshots: DataFrame) -> DataFrame:
     """One row per non-null bill element, parent columns dropped, with the sizes of its arrays."""
     rows = snapshots.select("snapshot_id", F.posexplode("bills").alias("pos", "b")).filter(F.col("b").isNotNull())

@@ -7,25 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Most splits of an input that may be dealt over the cores.
+FEW_SPLITS = 32
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a narrow input over the cluster's cores before CPU-heavy parsing.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a small input over the cores before its JSON is parsed.
 
-    A small file scans as one or two partitions, which would leave most
-    cores idle while every line's JSON is parsed.  Only then are rows dealt
-    round-robin to ``min_partitions`` (default: the default parallelism).  A
-    large input already scans as many splits and is returned as it is, so
-    no shuffle is added where the data is big.
+    Row groups can't be split, so a small file would be parsed by a task or
+    two.  The rows of an input of up to ``FEW_SPLITS`` splits (a few GB) are
+    dealt round-robin; a larger one is never shuffled, however many cores there are.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS) else df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

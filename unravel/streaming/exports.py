@@ -5,8 +5,8 @@ Each job reads a folder of Parquet files as a stream and writes with
 ``batch=<id>`` partition in overwrite mode.  A batch replayed after a crash
 has the same id and the same input (the source offsets are in the
 checkpoint), so it replaces its own earlier output: nothing is lost and
-nothing is applied twice.  Parsing is stateless per line; only the
-de-duplication and daily counts keep state.
+nothing is applied twice.  What later batches need to know of earlier ones
+stands in those partitions too.
 
 Each ``run_*`` function processes everything available now and returns
 when done, so it can be scheduled like a batch job and resumed later from
@@ -39,19 +39,20 @@ def _batch_path(out_dir: str, name: str, batch_id: int) -> str:
     return os.path.join(out_dir, name, f"batch={batch_id}")
 
 
-def run_statement_export(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
-    """Flatten arriving export lines into the five statement tables and rejects."""
+def _write_statements(lines: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Flatten one batch of export lines into its partition of the five statement tables and rejects."""
+    nested_path = _batch_path(out_dir, "_orders", batch_id)
+    S.nest_orders(lines).drop("data").write.mode("overwrite").parquet(nested_path)
+    nested = lines.sparkSession.read.parquet(nested_path)
+    tables = S.statement_tables(nested)
+    tables["rejects"] = S.rejects(nested)
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(_batch_path(out_dir, name, batch_id))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        nested_path = _batch_path(out_dir, "_orders", batch_id)
-        S.nest_orders(batch).drop("data").write.mode("overwrite").parquet(nested_path)
-        nested = batch.sparkSession.read.parquet(nested_path)
-        tables = S.statement_tables(nested)
-        tables["rejects"] = S.rejects(nested)
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(_batch_path(out_dir, name, batch_id))
 
-    _run(_stream(spark, source_dir, schema, files_per_batch), handle, checkpoint_dir)
+def run_statement_export(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+    """Flatten arriving export lines into the five statement tables and rejects."""
+    _run(_stream(spark, source_dir, schema, files_per_batch), lambda batch, i: _write_statements(batch, out_dir, i), checkpoint_dir)
 
 
 def statement_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -67,66 +68,76 @@ def statement_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_line_dedupe(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
-    """Forward the first copy of each line text and keep per-text arrival statistics.
+    """Flatten only the first copy of each line text, and keep what is known of its copies.
 
-    Texts are compared by SHA-256 digest, so state holds 32 bytes per
-    distinct line rather than the line.  State is Spark's streaming
-    aggregation state, checkpointed with the query; the statistics table is
-    rewritten from it each batch.
+    Each batch writes one row per distinct text to its partition of
+    ``copies``, which later batches look texts up in; texts are compared by
+    SHA-256 digest, so the lines themselves are never read again.  The first
+    copies go on to the statement tables of ``run_statement_export``.
     """
-    lines = _stream(spark, source_dir, schema, files_per_batch).select(
-        "line_id", "received_at", "line", F.sha2(F.col("line"), 256).alias("line_sha")
-    )
-    stats = lines.groupBy("line_sha").agg(
-        F.min_by("line_id", F.struct("received_at", "line_id")).alias("line_id"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"),
-        F.count(F.lit(1)).cast("int").alias("copies"),
-    )
-
-    def write_stats(batch: DataFrame, batch_id: int) -> None:
-        batch.select("line_id", "first_received", "last_received", "copies").write.mode("overwrite").parquet(os.path.join(out_dir, "line_copies"))
 
-    q1 = stats.writeStream.outputMode("complete").foreachBatch(write_stats).option("checkpointLocation", os.path.join(checkpoint_dir, "stats")).trigger(availableNow=True).start()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        order = F.struct("received_at", "line_id")
+        digest = F.coalesce(F.sha2("line", 256), F.lit(""))
+        own = batch.groupBy(digest.alias("line_sha")).agg(
+            F.min_by("line_id", order).alias("line_id"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+            F.count(F.lit(1)).alias("copies"),
+        )
+        own.write.mode("overwrite").parquet(_batch_path(out_dir, "copies", batch_id))
+        copies = spark.read.parquet(os.path.join(out_dir, "copies"))
+        earlier = copies.where(F.col("batch") < batch_id).select("line_sha")
+        new = copies.where(F.col("batch") == batch_id).join(earlier, "line_sha", "left_anti").select("line_sha", "line_id")
+        first = batch.withColumn("line_sha", digest).join(new, ["line_sha", "line_id"], "left_semi").dropDuplicates(["line_sha"])
+        _write_statements(first.select(batch.columns), out_dir, batch_id)
 
-    first = lines.dropDuplicates(["line_sha"])
+    _run(_stream(spark, source_dir, schema, files_per_batch), handle, checkpoint_dir)
 
-    def forward(batch: DataFrame, batch_id: int) -> None:
-        batch.drop("line_sha").write.mode("overwrite").parquet(_batch_path(out_dir, "first_copies", batch_id))
 
-    q2 = first.writeStream.foreachBatch(forward).option("checkpointLocation", os.path.join(checkpoint_dir, "first")).trigger(availableNow=True).start()
-    q1.awaitTermination()
-    q2.awaitTermination()
+def line_copies(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per distinct line text of ``run_line_dedupe``: its first copy, when copies came, and how many."""
+    return (
+        spark.read.parquet(os.path.join(out_dir, "copies"))
+        .groupBy("line_sha").agg(
+            F.min_by("line_id", F.struct("first_received", "line_id")).alias("line_id"),
+            F.min("first_received").alias("first_received"),
+            F.max("last_received").alias("last_received"),
+            F.sum("copies").cast("int").alias("copies"),
+        )
+        .drop("line_sha")
+    )
 
 
 def run_daily_arrivals(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
-    """Accepted orders per creation day, updated as lines (late ones included) arrive.
+    """Count accepted orders per creation day as lines (late ones included) arrive.
 
-    Each batch writes its per-(day, order) partial counts to its own
-    partition; the day table is then recomputed from all partials, so an
-    old day changes when a late line for it arrives.
+    Each batch writes its counts per day and order to its own partition;
+    ``daily_arrivals`` adds them up, so a late line changes its old day.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        nested = S.nest_orders(batch)
+        # Written before filtering: a filter on the verdict would repeat the parse it comes from.
+        judged = S.nest_orders(batch).select("order_no", "created_time", "received_at", F.col("reject").isNull().alias("accepted"))
+        judged_path = _batch_path(out_dir, "_judged", batch_id)
+        judged.write.mode("overwrite").parquet(judged_path)
         day_text = F.substring("created_time", 1, 10)
         day = F.when(day_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(day_text, "yyyy-MM-dd"))
-        acc = nested.filter(F.col("reject").isNull()).select("order_no", "received_at", day.alias("day")).filter(F.col("day").isNotNull())
+        accepted = batch.sparkSession.read.parquet(judged_path).where("accepted").withColumn("day", day).where("day is not null")
         late = F.to_date("received_at") > F.date_add("day", 1)
-        partial = acc.groupBy("day", "order_no").agg(
-            F.count(F.lit(1)).alias("lines"), F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_lines")
-        )
-        partial.write.mode("overwrite").parquet(_batch_path(out_dir, "partials", batch_id))
-        spark_ = batch.sparkSession
-        allp = spark_.read.parquet(os.path.join(out_dir, "partials"))
-        days = allp.groupBy("day").agg(
-            F.sum("lines").cast("bigint").alias("lines"), F.count_distinct("order_no").alias("orders"), F.sum("late_lines").cast("bigint").alias("late_lines")
-        )
-        days.write.mode("overwrite").parquet(os.path.join(out_dir, "days"))
+        counts = accepted.groupBy("day", "order_no").agg(F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
+        counts.write.mode("overwrite").parquet(_batch_path(out_dir, "order_days", batch_id))
 
     _run(_stream(spark, source_dir, schema, files_per_batch), handle, checkpoint_dir)
 
 
+def daily_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per creation day, the accepted ``lines``, distinct ``orders`` and ``late_lines`` that ``run_daily_arrivals`` has counted."""
+    orders = spark.read.parquet(os.path.join(out_dir, "order_days")).groupBy("day", "order_no").agg(F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"))
+    return orders.groupBy("day").agg(F.sum("lines").alias("lines"), F.count("*").alias("orders"), F.sum("late_lines").alias("late_lines"))
+
+
 def run_card_file_bills(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
     """Append the bill rows of arriving card documents; route unusable bodies to ``rejects``."""
 
