@@ -15,7 +15,7 @@ from unravel.functions.coerce import parse_date
 from unravel.operators.sequence import runs_of_equal_values, sequence_within_key
 from unravel.operators.sketches import frequent_items
 from unravel.plans import statements as S
-from unravel.plans.statement_spec import CARD, CREDIT_CARD, DEBIT_CARD
+from unravel.plans.statement_spec import CREDIT_CARD
 from unravel.sources.envelope import split_envelope
 
 # Slice of arrival time used to split a hot key across tasks.

@@ -8,7 +8,6 @@ model.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
