@@ -8,7 +8,6 @@ model.
 
 from __future__ import annotations
 
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
