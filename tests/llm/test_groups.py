@@ -118,3 +118,25 @@ def test_repeated_passages_and_their_removal(spark):
     assert {r.copies for r in found} == {4}
     left = {r.doc_id: r.text for r in passages.without_repeats(docs).collect()}
     assert left == dict(rows) | {2: own[1], 3: own[2] + "\n" + short, 7: ""}
+
+
+def test_passages_over_several_lines_and_inside_longer_ones(spark):
+    rng = random.Random(11)
+    fresh = lambda n: [f"x{rng.getrandbits(60)}" for _ in range(n)]
+    over_lines, inside, short = fresh(66), fresh(55), fresh(49)
+    a, b, c, d = (" ".join(fresh(n)) for n in (5, 40, 90, 30))
+    rows = [
+        (1, a + "\n" + "\n".join(" ".join(over_lines[k : k + 11]) for k in range(0, 66, 11))),
+        (2, b + " " + " ".join(over_lines[:30]) + "\n\n" + " ".join(over_lines[30:]) + "\n" + d),
+        (3, c + " " + " ".join(inside + short)),
+        (4, b[:50] + "\n" + d[:70] + "  " + " ".join(inside).upper() + " " + c[:200]),
+        (5, " ".join(short) + "\nend"),
+        (6, "again " * 140),
+        (None, " ".join(over_lines)),
+    ]
+    docs = spark.createDataFrame([*rows, rows[4]], "doc_id long, text string").repartition(3)
+    left = {r.doc_id: r.text for r in passages.without_repeats(docs).collect()}
+    assert left == dict(rows) | {1: a, 2: b + "\n" + d, 4: b[:50] + "\n" + d[:70] + "  " + c[:200], 6: "again " * 49 + "again"}
+    found = [r for r in passages.repeated_passages(docs).collect() if r.n_words == 66]
+    assert {(r.doc_id, r.paragraph, r.word, r.copies, r.removed) for r in found} == {(None, 0, 0, 3, False), (1, 1, 5, 3, True), (2, 0, 40, 3, True)}
+    assert len({r.group_id for r in found}) == 1

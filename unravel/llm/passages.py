@@ -1,10 +1,16 @@
 """Long passages that repeat across documents, found and removed.
 
-A passage is a paragraph (a line) of at least ``min_words`` words.  Each gets
-minimum hashes of its word shingles; paragraphs that agree in one band of them
-meet, and their texts decide: they repeat each other when the Jaccard
-similarity of their shingles reaches the threshold.  Repeats are grouped by
-connected components, the first copy stays and the others are removed.
+A passage has at least ``min_words`` words and is found in two ways.
+
+*Paragraphs* (single lines) may differ a little.  Each gets minimum hashes of
+its word shingles; paragraphs that agree in one band of them meet, and their
+texts decide: they repeat each other when the Jaccard similarity of their
+shingles reaches the threshold.  Repeats are grouped by connected components,
+the first copy stays and the others are removed.
+
+*Runs* of equal words may span several lines or stand inside a longer one
+(see ``runs``).  Both ways keep what comes first by id, text hash and place,
+so of all that is removed an earlier copy stays.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ from pyspark.sql import functions as F
 
 from unravel.llm.frames import documents, narrow, stored, unused
 from unravel.llm.links import components, linked_groups
+from unravel.llm.runs import shared_runs, without_words
 from unravel.llm.set_join import PERCENT, SHINGLE_WORDS, similar_pairs
 from unravel.llm.words import BETWEEN_SPACES, U64, mixed, outline, shingle_sets, word_hashes
 
@@ -107,18 +114,11 @@ def paragraph_profiles(texts: DataFrame, min_words: int, words: int, percent: in
     return texts.select("id", F.xxhash64("id", "text").alias("source"), "text").mapInArrow(profile, schema)
 
 
-def repeated_passages(
+def repeated_paragraphs(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     min_words: int = MIN_WORDS, words: int = SHINGLE_WORDS, percent: int = PERCENT,
 ) -> DataFrame:
-    """Every copy of a passage that occurs more than once, with its group.
-
-    Columns: the id, ``source`` (a hash of id and text), ``paragraph`` (index of
-    the line, from 0), ``n_words``, ``group_id``, ``copies`` and ``removed``:
-    false for the copy that stays, which is the one with the smallest id,
-    text hash and line.  Null and short texts have no passages.  Rows equal in
-    id and text are one document.
-    """
+    """Every copy of a paragraph that occurs more than once; columns as in ``repeated_passages``, but ``word``."""
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     found = paragraph_profiles(texts, min_words, words, percent)
     found = stored(found.withColumn("node", F.monotonically_increasing_id()), "paragraphs")
@@ -145,21 +145,58 @@ def repeated_passages(
     )
 
 
+def repeated_passages(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+    min_words: int = MIN_WORDS, words: int = SHINGLE_WORDS, percent: int = PERCENT,
+) -> DataFrame:
+    """Every copy of a passage that occurs more than once, with its group.
+
+    Columns: the id, ``source`` (a hash of id and text), ``paragraph`` (index of
+    the line where it begins, from 0), ``word`` (index of its first word in the
+    text, or null for a whole line), ``n_words``, ``group_id``, ``copies`` and
+    ``removed``: false for the copy that stays, which is the one with the
+    smallest id, text hash and place.  Runs are left out where removed
+    paragraphs hold all their later copies.  Null and short texts have no
+    passages.  Rows equal in id and text are one document.
+    """
+    lines = stored(repeated_paragraphs(docs, id_column, text_column, min_words, words, percent), "repeated-paragraphs")
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    found = shared_runs(texts.withColumn("source", F.xxhash64("id", "text")), min_words)
+
+    gone = lines.where("removed").select("source", "paragraph", F.lit(True).alias("one_line"), F.lit(True).alias("gone")).distinct()
+    runs = stored(found.join(gone, ["source", "paragraph", "one_line"], "left"), "repeated-runs")
+    groups = runs.groupBy("group_id").agg(F.count("*").alias("copies"), F.max(F.col("removed") & F.col("gone").isNull()).alias("new")).where("new")
+    order = [id_column, "source", "paragraph", "word", "n_words", "group_id", "copies", "removed"]
+    return lines.withColumn("word", F.lit(None).cast("long")).select(order).union(
+        runs.join(groups, "group_id").withColumnRenamed("id", id_column).select(order)
+    )
+
+
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with all but one copy of each repeated passage cut out of the texts.
 
     Every row and column stays; a text that was nothing but repeats becomes empty, a null text stays null.
     """
     found = repeated_passages(docs, id_column, text_column, min_words).where("removed")
-    cuts = found.groupBy("source").agg(F.collect_set("paragraph").alias("cut"))
+    cuts = found.groupBy("source").agg(F.collect_set(F.struct("paragraph", "word", "n_words")).alias("cut"))
     source, cut = unused(docs, "source"), unused(docs, "cut")
     cuts = narrow(stored(cuts, "cuts")).toDF(source, cut)
     keyed = docs.withColumn(source, F.xxhash64(F.col(id_column).cast("long"), F.col(text_column).cast("string")))
-    rest = F.array_join(F.filter(F.split(F.col(text_column), "\n"), lambda line, k: ~F.array_contains(F.col(cut), k)), "\n")
-    text = F.when(F.col(cut).isNull(), F.col(text_column)).otherwise(rest)
+
+    @F.arrow_udf("string")
+    def rest(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        out = []
+        for text, own in zip(texts.to_pylist(), cuts.to_pylist()):
+            if text is not None:
+                text = without_words(text, {c["paragraph"] for c in own if c["word"] is None}, [(c["word"], c["n_words"]) for c in own if c["word"] is not None])
+            out.append(text)
+        return pa.array(out, pa.string())
+
+    cut_text = rest(F.when(F.col(cut).isNotNull(), F.col(text_column).cast("string")), F.col(cut))
+    text = F.when(F.col(cut).isNull(), F.col(text_column)).otherwise(cut_text)
     return keyed.join(cuts, source, "left").withColumn(text_column, text).select(docs.columns)
 
 
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paragraphs of 50 words or more that repeat in the documents, with the copy that stays."""
+    """Passages of 50 words or more that repeat in the documents, with the copy that stays."""
     return repeated_passages(documents(spark, data_dir))
