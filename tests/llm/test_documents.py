@@ -149,3 +149,18 @@ def test_page_texts(spark):
     assert found[0] == found[1] == "A & B\nOne two three four\nFive six."
     assert found[2] == found[3] == ""
     assert [found[10 + i] for i in range(8)] == [f"Story {i} is new." for i in range(8)]
+
+
+def test_class_names_never_discard_an_article():
+    story = "<p>The whole story.</p>"
+    pages = [
+        f'<html class="no-sidebar"><body class="has-sidebar">{story}</body></html>',
+        f'<body class="no-sidebar"><article>{story}</article><div class="sidebar">More</div></body>',
+        f'<article class="post comments-open">{story}<div class="share">Share</div></article>',
+        f'<div class="search-results"><h2>Found</h2><main id="search">{story}</main></div>',
+        f'<a class="promo"><article>{story}</article></a>',
+        f'<article>{story}</article><div id="comments"><article class="comment-body"><p>First!</p></article></div>',
+        f'<div class="has-sidebar"><div class="ad">Buy</div><article>{story}<p>By <span class="social">@me</span></p></article></div>',
+    ]
+    found = [site_trees.main_text(site_trees.page_tree(page), frozenset()) for page in pages]
+    assert found == ["The whole story."] * 6 + ["The whole story.\nBy"]

@@ -9,7 +9,9 @@ block by block.
 Markup that states its role settles a branch without statistics, because a
 host with few pages has none to offer: navigation, forms, adverts, comments
 and the like are always cut, and paragraphs of an article always stay, however
-often the article was copied.  The tree decides the rest.
+often the article was copied.  The tree decides the rest.  Class names are
+weaker evidence than elements: ``has-sidebar`` describes a page, not a sidebar.
+So they never settle the page's body, an article, or what contains one.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ NOISE_WORDS = pattern(
     r"login|signup|search|complementary|contentinfo|alert)(?=$|[\s_-])",
     IGNORECASE | ASCII,
 )
+#: Names of the place for readers' comments, each of which may be an article of its own.
+COMMENT_NAMES = frozenset(["comment", "comments", "replies", "disqus"])
 MAIN_TAGS = frozenset(["article", "main"])
 #: Elements inside a line of text.
 INLINE_TAGS = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -65,21 +69,36 @@ class PageTree(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.path: list[tuple[str, str, int]] = [("", "", OPEN)]
+        #: Open elements: tag, branch, role, and the surrounding elements whose names mark them as noise.
+        self.path: list[tuple[str, str, int, frozenset[int]]] = [("", "", OPEN, frozenset())]
+        self.marked = 0
+        self.cleared: set[int] = set()
         self.blocks: list[list] = []
         self.layouts: dict[str, list[str]] = {"": []}
         self.fresh = True
         self.has_main = False
 
+    def _mark(self, marks: frozenset[int]) -> frozenset[int]:
+        self.marked += 1
+        return marks | {self.marked}
+
+    def close(self) -> None:
+        """Ends the page: what names mark is noise unless an article turned up inside."""
+        super().close()
+        for block in self.blocks:
+            if block.pop() - self.cleared:
+                block[1] = NOISE
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE_TAGS:
             own = dict(attrs)
             if tag == "br":
                 self.handle_data(" ")
             elif tag not in VOID_TAGS and NOISE_WORDS.search(f"{own.get('class') or ''} {own.get('id') or ''}"):
-                self.path.append((tag, self.path[-1][1] + "/" + tag, NOISE))
+                _, above, role, marks = self.path[-1]
+                self.path.append((tag, above + "/" + tag, NOISE if role == NOISE else OPEN, self._mark(marks)))
             elif tag not in VOID_TAGS:
-                self.path.append((tag, self.path[-1][1], self.path[-1][2]))
+                self.path.append((tag, *self.path[-1][1:]))
             return
         self.fresh = True
         if tag in VOID_TAGS:
@@ -87,19 +106,25 @@ class PageTree(HTMLParser):
         self._close_before(tag)
         own = dict(attrs)
         names = " ".join(own.get(a) or "" for a in ("class", "id", "role"))
-        _, above, role = self.path[-1]
+        _, above, role, marks = self.path[-1]
         step = f"{tag}.{'.'.join(sorted(names.split()))}" if names.strip() else tag
         branch = f"{above}/{step}"
         if role != NOISE:
-            if tag in NOISE_TAGS or NOISE_WORDS.search(names):
+            named = NOISE_WORDS.search(names)
+            if tag in NOISE_TAGS or self.has_main and tag not in MAIN_TAGS and not COMMENT_NAMES.isdisjoint(names.lower().split()):
                 role = NOISE
             elif tag in MAIN_TAGS or own.get("role") == "main":
-                role, self.has_main = MAIN, True
+                role, self.has_main = OPEN if named else MAIN, True
+                self.cleared |= marks
+            elif named:
+                role = OPEN
+                if tag not in ("html", "body"):
+                    marks = self._mark(marks)
             elif role == MAIN and tag not in TEXT_TAGS:
                 role = OPEN
         self.layouts.setdefault(above, []).append(step)
         self.layouts.setdefault(branch, [])
-        self.path.append((tag, branch, role))
+        self.path.append((tag, branch, role, marks))
 
     def _close_before(self, tag: str) -> None:
         """Elements without an end tag end where the next block begins."""
@@ -123,10 +148,10 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, branch, role = self.path[-1]
+        _, branch, role, marks = self.path[-1]
         if self.fresh or self.blocks[-1][0] != branch or self.blocks[-1][1] != role:
             same_line = not self.fresh and self.blocks
-            self.blocks.append([branch, role, "", bool(same_line)])
+            self.blocks.append([branch, role, "", bool(same_line), marks])
             self.fresh = False
         self.blocks[-1][2] += data
 
