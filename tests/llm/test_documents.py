@@ -85,6 +85,16 @@ def test_fingerprints_tell_and_locate_edits(spark):
     assert found[2].edited == [11] and found[1].edited == [] and found[3].edited == list(range(20))
 
 
+def test_one_more_word_leaves_a_long_paragraph_alike(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(300)]
+    rows = [(" ".join(words), " ".join([*words[:at], "more", *words[at:]])) for at in (0, 3, 150)] + [("x" * 500, "x" * 501), ("a\r", "a")]
+    mark = lambda c: fingerprints.fingerprint(F.col(c))
+    marks = spark.createDataFrame(rows, "a string, b string").select(mark("a").alias("a"), mark("b").alias("b"))
+    near = [r[0] for r in marks.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+    assert all(0.9 < x < 1 for x in near[:3]) and max(near[3:]) < 1
+
+
 def test_ordinal_fit_orders_grades():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(1500, 3))

@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees over sections, paragraphs and stretches.
 
-A stretch is up to 32 characters of a paragraph (a single word in short
-paragraphs), a paragraph is a line, and a section is eight paragraphs.  Every
+A stretch is a few words of a paragraph, a paragraph is a line, and a section
+is eight paragraphs.  Stretches end after words with certain last letters, so
+an edit changes only the stretches around it.  Every
 node's digest covers its children's, so equal roots mean equal texts, and
 where roots differ the branches that differ show what was edited.
 
@@ -16,16 +17,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECTION_PARAGRAPHS = 8
-STRETCH = 32
-#: Paragraphs shorter than this are divided into words.
-SHORT_PARAGRAPH = 128
+#: Characters after which a stretch ends: those that end a word before a space, and those that need no space.
+WORD_ENDS, ENDS = "dgty.,;:!?", "。，、！？"
+#: Most characters of a stretch, where no such character comes.
+STRETCH = 96
 _DIGEST, _SHORT = 12, 6
 
 
 def _stretches(paragraph: Column) -> Column:
-    long = F.regexp_extract_all(paragraph, F.lit(rf"(?s).{{1,{STRETCH}}}"), F.lit(0))
-    short = F.regexp_extract_all(paragraph, F.lit(r"(?s)[^ ]+ *| +"), F.lit(0))
-    return F.when(F.length(paragraph) >= SHORT_PARAGRAPH, long).otherwise(short)
+    return F.regexp_extract_all(paragraph, F.lit(rf"(?s).{{1,{STRETCH}}}?(?:(?<=[{WORD_ENDS}] )|(?<=[{ENDS}])|\z)|.{{{STRETCH}}}"), F.lit(0))
 
 
 def _paragraph(paragraph: Column) -> Column:
