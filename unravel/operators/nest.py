@@ -78,8 +78,9 @@ def array_of_sql(v: str, element_type: str) -> str:
     target = f"array<{element_type}>"
     empty = f"CAST(array() AS {target})"
     text = f"try_variant_get({v}, '$', 'string')"
-    wrapped = wrapped_sql(text)
-    from_text = f"CASE WHEN {text} = '' THEN {empty} WHEN {is_wrapped_single_sql(wrapped)} THEN try_variant_get({wrapped}, '$[0]', '{target}') END"
+    # Bound to a lambda variable, the text is parsed once.
+    parsed = f"transform(array({wrapped_sql(text)}), w -> CASE WHEN {is_wrapped_single_sql('w')} THEN try_variant_get(w, '$[0]', '{target}') END)[0]"
+    from_text = f"CASE WHEN {text} = '' THEN {empty} ELSE {parsed} END"
     return f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN {empty} ELSE coalesce(try_variant_get({v}, '$', '{target}'), {from_text}) END"
 
 

@@ -74,7 +74,7 @@ def unnest_json(
     """
     keep = list(keep) if keep is not None else [c for c in df.columns if c != column]
     parsed = array_of_sql(f"try_parse_json({q(column)})", raw_type(level))
-    staged = df.select(*keep, F.expr(parsed).alias("_raw"))
+    staged = J.select_parsed(df, *keep, F.expr(parsed).alias("_raw"))
     typed = staged.select(*keep, F.col("_raw").isNull().alias("_bad"), nest_array("_raw", level).alias("_arr"))
     faulty = F.col("_bad") | F.exists(F.col("_arr"), lambda x: x["fault"].isNotNull())
     if on_error == "fail":
@@ -97,7 +97,7 @@ def explode_json(df: DataFrame, column: str, keep: Sequence[str] = (), pos: str
     Rows whose text is not a JSON array give no rows; a JSON ``null``
     element gives NULL.
     """
-    v = J.parse(F.col(column))
-    arr = F.when(J.is_single_value(F.col(column)), F.try_variant_get(v, "$", "array<variant>"))
-    exploded = df.select(*keep, F.posexplode(arr).alias(pos, "_e"))
+    parsed = J.select_parsed(df, *keep, J.wrapped(F.col(column)).alias("_w"))
+    arr = F.when(J.holds_one_value(F.col("_w")), J.in_wrapped(F.col("_w"), "array<variant>"))
+    exploded = parsed.select(*keep, F.posexplode(arr).alias(pos, "_e"))
     return exploded.select(*keep, pos, J.element_text(F.col("_e")).alias(element))

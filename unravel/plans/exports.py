@@ -8,16 +8,21 @@ reads the whole export table and derives what it needs from one
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unravel.functions.coerce import coerce
+from unravel.operators.unnest import unnest_json as unnest
 from unravel.plans import analytics as A
 from unravel.plans import derived as D
 from unravel.plans import statements as S
+from unravel.plans.statement_spec import SHOPPING_SHEET
 from unravel.sinks.landing import land
 from unravel.sources.envelope import parse_envelope as split_lines
 from unravel.sources.tables import read_table, spread
+from unravel.spec import STRING
 
 EXPORTS = "loan_exports"
 ISSUERS = "issuer_banks"
@@ -89,15 +94,14 @@ def shopping_from_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     A compatibility table for consumers of the older transaction layout,
     which applied the transaction field list to the ``installments`` array.
     It only shares ``amount_money``, ``currency_type``, ``post_date`` and
-    ``trans_date`` with the plan keys; every other field is NULL.
+    ``trans_date`` with the plan keys; every other field is NULL unless a plan
+    holds its key.  Those keys aren't validated, so a number that isn't one gives NULL.
     """
-    from unravel.plans.statement_spec import SHOPPING_SHEET
-
-    rows = S.bill_rows(S.card_rows(orders(spark, data_dir, keep_raw=True)))
     parents = S.bills(orders(spark, data_dir)).columns
-    from unravel.operators.unnest import unnest_json
-
-    return unnest_json(rows.select(*parents, F.col("installments_json").alias("src")), "src", SHOPPING_SHEET, keep=parents)
+    rows = S.bill_rows(S.card_rows(orders(spark, data_dir, keep_raw=True)))
+    as_text = replace(SHOPPING_SHEET, fields=tuple(replace(f, kind=STRING) for f in SHOPPING_SHEET.fields))
+    plans = unnest(rows.select(*parents, F.col("installments_json").alias("src")), "src", as_text, keep=parents)
+    return plans.withColumns({f.column: coerce(F.col(f.column), f.kind) for f in SHOPPING_SHEET.fields if f.numeric})
 
 
 def flatten_deposits(spark: SparkSession, data_dir: str) -> DataFrame:

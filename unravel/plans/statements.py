@@ -48,14 +48,14 @@ def nest_orders(lines: DataFrame, keep_raw: bool = False, keep: tuple[str, ...]
         keep = tuple(c for c in lines.columns if c != "line")
     count, fields = split_envelope(F.col("line"))
     env = lines.select(*keep, "line", count, *fields)
-    parsed = env.select("*", J.parse(F.col("data")).alias("_v"))
-    raw_cards = F.try_variant_get(F.col("_v"), "$", f"array<{raw_type(CARD)}>")
-    payload_ok = J.is_single_value(F.col("data")) & raw_cards.isNotNull()
+    parsed = J.select_parsed(env, "*", J.wrapped(F.col("data")).alias("_v"))
+    raw_cards = J.in_wrapped(F.col("_v"), f"array<{raw_type(CARD)}>")
+    payload_ok = J.holds_one_value(F.col("_v")) & raw_cards.isNotNull()
     read_keys = F.array(*[F.lit(k) for k in READ_CARD_KEYS])
-    key_maps = F.try_variant_get(F.col("_v"), "$", "array<map<string,variant>>")
+    key_maps = J.in_wrapped(F.col("_v"), "array<map<string,variant>>")
     extra_keys = F.transform(key_maps, lambda m: F.array_except(F.map_keys(m), read_keys))
-    staged = parsed.select(*env.columns, payload_ok.alias("_payload_ok"), raw_cards.alias("_raw"), extra_keys.alias("_extra"))
-    typed = staged.select(*env.columns, "_payload_ok", "_extra", nest_array("_raw", CARD, keep_raw).alias("_cards"))
+    staged = J.select_parsed(parsed, *env.columns, payload_ok.alias("_payload_ok"), raw_cards.alias("_raw"), extra_keys.alias("_extra"))
+    typed = J.select_parsed(staged, *env.columns, "_payload_ok", "_extra", nest_array("_raw", CARD, keep_raw).alias("_cards"))
     reject = (
         F.when(F.col("field_count") < 6, fault("short_line", "envelope"))
         .when(~F.col("_payload_ok"), fault("payload_not_array", "envelope"))
