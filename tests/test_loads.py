@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from unravel.plans import loads
+from unravel.plans import loads, merges
 from unravel.plans import statements as S
 from unravel.sources.tables import read_table
 
@@ -16,16 +16,16 @@ def test_merge_in_any_order_keeps_latest_versions(spark, sf001, scratch):
     cut = lines.agg(F.percentile_approx("received_at", 0.5)).first()[0]
     path = os.path.join(scratch, "merged")
     # The later half first: older versions arriving afterwards must not replace newer ones.
-    loads.merge_latest_orders(lines.filter(F.col("received_at") > cut), path)
-    loads.merge_latest_orders(lines.filter(F.col("received_at") <= cut), path)
-    merged_cards = sorted(map(tuple, loads.merged_table(spark, path, "cards").collect()))
+    merges.merge_latest_orders(lines.filter(F.col("received_at") > cut), path)
+    merges.merge_latest_orders(lines.filter(F.col("received_at") <= cut), path)
+    merged_cards = sorted(map(tuple, merges.merged_table(spark, path, "cards").collect()))
 
     nested = S.nest_orders(lines)
     acc = nested.filter(F.col("reject").isNull())
     best = acc.groupBy("order_no").agg(F.max_by("line_id", F.struct("received_at", "line_id")).alias("line_id"))
     want = sorted(map(tuple, S.cards(nested.join(best.select("line_id"), "line_id", "left_semi")).collect()))
     assert merged_cards == want
-    current = loads.merged_table(spark, path, "current")
+    current = merges.merged_table(spark, path, "current")
     assert current.count() == best.count()
 
 

@@ -9,6 +9,7 @@ Output folders live under the shared ``spark.checkpoint.dir`` folder.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from unravel.plans import statements as S
 from unravel.plans.statement_spec import TABLE_NAMES
 from unravel.session import work_dir
 from unravel.sinks.landing import exists
-from unravel.sources.tables import read_table, spread
+from unravel.sources.tables import read_lines, read_table, spread
 
 EXPORTS = "loan_exports"
+RAW_COLUMNS = ("bills", "deposits", "installments", "shopping_sheets")
 
 
 def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet", mode: str = "errorifexists") -> dict[str, str]:
@@ -32,30 +34,53 @@ def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet",
     return out
 
 
-def flatten_statements(lines: DataFrame, path: str, on_error: str = "quarantine") -> dict[str, str]:
+def flatten_statements(lines: DataFrame, path: str, on_error: str = "quarantine", key: str = "line_id") -> dict[str, str]:
     """Validate, land and flatten export lines into the five statement tables and a rejects table.
 
     With ``on_error='fail'`` the first rejected line stops the job before
     any table is written; with ``'quarantine'`` rejects are written with
-    their reason, level and text.
+    their reason, level and text.  ``key`` is the line column that the tables
+    carry to tell where a row came from.
     """
-    spark = lines.sparkSession
     nested_path = os.path.join(path, "orders")
     S.nest_orders(lines).drop("data").write.parquet(nested_path)
-    return flatten_landed(spark.read.parquet(nested_path), path, on_error)
+    return flatten_landed(lines.sparkSession.read.parquet(nested_path), path, on_error, key)
 
 
-def flatten_landed(nested: DataFrame, path: str, on_error: str = "quarantine") -> dict[str, str]:
+def flatten_landed(nested: DataFrame, path: str, on_error: str = "quarantine", key: str = "line_id") -> dict[str, str]:
     """Write the five statement tables and rejects from landed nested orders."""
-    rejected = S.rejects(nested)
+    extra = () if key == "line_id" else (key,)
+    rejected = S.rejects(nested, extra)
     if on_error == "fail":
-        first = rejected.select("line_id", "reason", "level").limit(1).collect()
+        first = rejected.select(key, "reason", "level").limit(1).collect()
         if first:
             r = first[0]
-            raise ValueError(f"export line {r.line_id} rejected: {r.reason} at {r.level}")
-    tables = S.statement_tables(nested)
-    tables["rejects"] = rejected
-    return write_tables(tables, path)
+            raise ValueError(f"export line of {key} {r[key]} rejected: {r.reason} at {r.level}")
+    tables = S.statement_tables(nested, extra) | {"rejects": rejected}
+    return write_tables({n: t.select(key, *(c for c in t.columns if c not in ("line_id", key))) for n, t in tables.items()}, path)
+
+
+def flatten_export_files(spark: SparkSession, folder: str, path: str, source_column: str | None = None, on_error: str = "quarantine") -> dict[str, str]:
+    """The whole export job on a folder of tab-separated text files; the tables carry each row's ``source_file``.
+
+    See ``read_lines`` for ``source_column``.  Nothing is deduplicated, and the
+    order of lines or the way that files are split doesn't change the rows.
+    """
+    return flatten_statements(read_lines(spark, folder, source_column), path, on_error, key="source_file")
+
+
+def full_width_statement_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five tables with their ancestors' child arrays as text; returns each text column's rows and array elements."""
+    from unravel.plans.exports import orders
+
+    written = write_tables(S.full_width_tables(orders(spark, data_dir, keep_raw=True)), work_dir(spark, "full-width"))
+    parts = []
+    for name, target in written.items():
+        table = spark.read.parquet(target)
+        texts = [c for c in RAW_COLUMNS if c in table.columns]
+        sums = table.agg(F.count("*").alias("row_count"), *(F.coalesce(F.sum(F.json_array_length(c)), F.lit(0)).alias(c) for c in texts))
+        parts.append(sums.unpivot("row_count", texts, "raw_column", "elements").select(F.lit(name).alias("table_name"), "raw_column", "row_count", F.col("elements").cast("long").alias("elements")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
@@ -137,73 +162,3 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_new_files(lines, out)
     result = load_new_files(lines, out)
     return result.select("source_file", "lines", "accepted", F.col("load_run").cast("int").alias("load_run"))
-
-
-def _committed_version(spark: SparkSession, path: str) -> int:
-    marker = os.path.join(path, "_committed")
-    if not exists(spark, marker):
-        return 0
-    return spark.read.parquet(marker).agg(F.max("version")).first()[0] or 0
-
-
-def merged_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The latest committed version of a merged table (``current``, a statement table or ``rejects``)."""
-    version = _committed_version(spark, path)
-    return spark.read.parquet(os.path.join(path, f"v={version}", name))
-
-
-def merge_latest_orders(lines: DataFrame, path: str) -> int:
-    """Merge a batch of export lines so the tables hold only each order's latest accepted version.
-
-    The current version of an order number is its accepted line with the
-    latest ``received_at`` (ties: larger ``line_id``).  Rejected lines never
-    replace a version, and lines older than the stored version are ignored,
-    so batches may arrive in any order.  Each merge writes a new version
-    folder: rows of replaced orders are removed (anti-join on order_no) and
-    the new current lines' rows added; a version becomes visible only when
-    its commit marker is written.  Returns the committed version number.
-    """
-    from unravel.plans.analytics import current_versions
-
-    spark = lines.sparkSession
-    version = _committed_version(spark, path)
-    nested_path = os.path.join(path, "_orders", f"v={version + 1}")
-    S.nest_orders(lines).drop("data").write.mode("overwrite").parquet(nested_path)
-    nested = spark.read.parquet(nested_path)
-    cand = current_versions(nested)
-    if version:
-        old = merged_table(spark, path, "current")
-        joined = cand.alias("n").join(old.alias("o"), "order_no", "full")
-        newer = F.col("o.line_id").isNull() | (F.col("n.line_id").isNotNull() & (F.struct("n.received_at", "n.line_id") > F.struct("o.received_at", "o.line_id")))
-        cols = ["line_id", "customerid", "created_time", "loan_status", "received_at", "card_count"]
-        current = joined.select(
-            "order_no",
-            *[F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in cols],
-            (F.coalesce(F.col("n.versions"), F.lit(0)) + F.coalesce(F.col("o.versions"), F.lit(0))).cast("int").alias("versions"),
-            newer.alias("_replaced"),
-        )
-    else:
-        current = cand.withColumn("_replaced", F.lit(True))
-    out = os.path.join(path, f"v={version + 1}")
-    current.drop("_replaced").write.mode("overwrite").parquet(os.path.join(out, "current"))
-    current = spark.read.parquet(os.path.join(out, "current"))
-    winners = nested.join(current.select("line_id"), "line_id", "left_semi")
-    replaced = current.join(cand.select("order_no", F.col("line_id").alias("_new")), "order_no").filter(F.col("line_id") == F.col("_new")).select("order_no")
-    fresh = S.statement_tables(winners)
-    for name, df in fresh.items():
-        merged = df
-        if version:
-            kept = merged_table(spark, path, name).join(replaced, "order_no", "left_anti").select(*df.columns)
-            merged = kept.unionByName(df)
-        merged.write.mode("overwrite").parquet(os.path.join(out, name))
-    spark.createDataFrame([(version + 1,)], "version int").write.mode("append").parquet(os.path.join(path, "_committed"))
-    return version + 1
-
-
-def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge ``loan_exports`` into order-level tables; returns each order number's current version."""
-    out = work_dir(spark, "latest-orders")
-    merge_latest_orders(spread(read_table(spark, data_dir, EXPORTS)), out)
-    return merged_table(spark, out, "current").select(
-        "order_no", "line_id", "customerid", "created_time", "loan_status", "versions", F.col("card_count").cast("int").alias("card_count")
-    )

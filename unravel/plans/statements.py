@@ -25,7 +25,7 @@ from unravel.plans.statement_spec import (
     SHOPPING_SHEET,
 )
 from unravel.sources.envelope import split_envelope
-from unravel.spec import DOUBLE
+from unravel.spec import DOUBLE, Level
 
 ORDER_COLUMNS = ["line_id", "order_no", "created_time"]
 
@@ -84,10 +84,10 @@ def accepted_orders(nested: DataFrame) -> DataFrame:
     return nested.filter(F.col("reject").isNull())
 
 
-def rejects(nested: DataFrame) -> DataFrame:
-    """One row per rejected line: ``line_id``, ``order_no``, ``reason``, ``level`` and the line text."""
+def rejects(nested: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per rejected line: ``line_id``, ``extra`` line columns, ``order_no``, ``reason``, ``level`` and the line text."""
     return nested.filter(F.col("reject").isNotNull()).select(
-        "line_id", "order_no", F.col("reject.reason").alias("reason"), F.col("reject.level").alias("level"), "line"
+        "line_id", *extra, "order_no", F.col("reject.reason").alias("reason"), F.col("reject.level").alias("level"), "line"
     )
 
 
@@ -188,12 +188,37 @@ def deposits(orders: DataFrame, sentinel: bool = True, extra: tuple[str, ...] =
     )
 
 
-def statement_tables(orders: DataFrame) -> dict[str, DataFrame]:
-    """The five statement tables, by name, from one ``nest_orders`` result."""
+def statement_tables(orders: DataFrame, extra: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """The five statement tables, by name, from one ``nest_orders`` result; ``extra`` line columns are repeated in each."""
     return {
-        "cards": cards(orders),
-        "bills": bills(orders),
-        "installments": installments(orders),
-        "shopping_sheets": shopping_sheets(orders),
-        "deposits": deposits(orders),
+        "cards": cards(orders, extra),
+        "bills": bills(orders, extra=extra),
+        "installments": installments(orders, extra=extra),
+        "shopping_sheets": shopping_sheets(orders, extra),
+        "deposits": deposits(orders, extra=extra),
     }
+
+
+def full_width_tables(raw_orders: DataFrame) -> dict[str, DataFrame]:
+    """The five statement tables with their ancestors' child arrays as JSON text (needs ``nest_orders(..., keep_raw=True)``).
+
+    Every table has the card's ``bills`` and ``deposits`` texts; those below a
+    card's bills also have the bill's ``installments`` and ``shopping_sheets``.
+    Each text is repeated in every row below it, so the tables are many times
+    larger than their input: write them only for consumers that need the texts.
+    """
+    card = card_rows(raw_orders)
+    bill = bill_rows(card)
+    typed = ("bills", "deposits", "installments", "shopping_sheets", "unknown_keys")
+
+    def below(rows: DataFrame, column: str, level: Level, **options) -> DataFrame:
+        return explode_level(rows, column, level, _columns(rows, typed), keep_children=False, **options)
+
+    tables = {
+        "cards": card.drop(*typed),
+        "bills": bill.drop(*typed),
+        "installments": below(bill, "installments", INSTALLMENT),
+        "shopping_sheets": below(bill, "shopping_sheets", SHOPPING_SHEET),
+        "deposits": below(card, "deposits", DEPOSIT, outer=True, defaults=deposit_defaults()),
+    }
+    return {name: t.withColumnsRenamed({c: c.removesuffix("_json") for c in t.columns}) for name, t in tables.items()}

@@ -27,17 +27,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS) else df
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as one row per physical line.
+def read_lines(spark: SparkSession, path: str, source_column: str | None = None) -> DataFrame:
+    """Read a folder of UTF-8 text files as one row per line, whatever the files' number and sizes.
 
-    Returns ``source_file``, ``line`` and a ``line_id`` that is unique across
-    the input; it is not consecutive, so no global sort is needed.
+    Returns ``line_id``, unique across the input but not consecutive, so no
+    global sort is needed; ``source_file``; and ``line``.  ``source_file`` is the
+    file's path, or, when the files lie in subfolders ``<source_column>=<value>``,
+    that value as text.  Lines end at LF, CR or CR LF; blank lines are lines too.
     """
-    return (
-        spark.read.text(path)
-        .select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.input_file_name().alias("source_file"),
-            F.col("value").alias("line"),
-        )
-    )
+    if source_column:
+        files = spark.read.schema(f"value string, `{source_column}` string").text(path)
+        source = F.col(source_column)
+    else:
+        files = spark.read.text(path)
+        source = F.col("_metadata.file_path")
+    return spread(files.select(F.monotonically_increasing_id().alias("line_id"), source.alias("source_file"), F.col("value").alias("line")))
