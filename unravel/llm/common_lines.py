@@ -5,10 +5,8 @@ lower case.  Every long enough line becomes one row with the hash of its key and
 its position; keys are counted over distinct documents, and the lines of a key
 that reaches the threshold go from every document but the one with the largest id.
 
-Common keys (licence notes, menus) may stand in a third of all documents.  They
-are few by arithmetic: at most ``HOT_KEYS`` keys can each hold more than that
-fraction of all lines, so these are broadcast and every other key is joined by a
-shuffle in which none is hot.
+Common keys (licence notes, menus) may stand in a third of all documents, so they
+are joined back to the lines with ``joined_evenly``.
 """
 
 from __future__ import annotations
@@ -16,12 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unravel.llm.frames import documents, stored, unused
+from unravel.llm.frames import documents, joined_evenly, stored, unused
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
-#: A key is hot if it has more than one in this many of all counted lines.
-HOT_KEYS = 100_000
 _SPACE = " \t\n\x0b\x0c\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -47,8 +43,7 @@ def dropped_positions(texts: DataFrame, min_chars: int = MIN_CHARS, min_document
     per_document = lines.groupBy("h1", "h2", "id").agg(F.count("*").alias("rows"))
     keys = per_document.groupBy("h1", "h2").agg(F.count("*").alias("documents"), F.max("id").alias("keeper"), F.sum("rows").alias("rows"))
     common = stored(keys.where(F.col("documents") >= min_documents), "common-lines")
-    hot = F.col("rows") * HOT_KEYS > lines.count()
-    found = lines.join(F.broadcast(common.where(hot)), ["h1", "h2"]).unionByName(lines.join(common.where(~hot), ["h1", "h2"]))
+    found = joined_evenly(lines, common, ["h1", "h2"], "rows")
     return found.where(~F.col("id").eqNullSafe(F.col("keeper"))).groupBy("source").agg(F.collect_set("position").alias("gone"))
 
 

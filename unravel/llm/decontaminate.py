@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unravel.llm.frames import BROADCAST_ROWS, documents, stored, without_ids
+from unravel.llm.frames import BROADCAST_LONGS, documents, stored, without_ids
 from unravel.llm.words import ALPHANUMERIC, U64, runs, word_hashes
 
 WINDOW = 10
@@ -133,7 +133,7 @@ def contamination(
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "document-marks")
 
     there = item_marks.select("item", "hash", "length", F.col("around").alias("item_around"))
-    if there.limit(BROADCAST_ROWS // 10 + 1).count() <= BROADCAST_ROWS // 10:
+    if there.limit(BROADCAST_LONGS // 20 + 1).count() <= BROADCAST_LONGS // 20:
         there = F.broadcast(there)
     left, right = _agreeing("around", "item_around", False), _agreeing("around", "item_around", True)
     whole = F.col("length") > WINDOW

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from unravel.session import work_dir
 
-#: Rows of two longs that are still broadcast: about 64 MB once hashed.
-BROADCAST_ROWS = 1_000_000
+#: Longs of a frame that is still broadcast: about 64 MB once hashed.
+BROADCAST_LONGS = 2_000_000
+#: A key is hot if it has more than one in this many of all rows; so there are fewer hot keys than this.
+HOT_KEYS = 10_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -22,13 +25,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def narrow(df: DataFrame) -> DataFrame:
-    """Mark a frame of one or two long columns for broadcast if it is counted to be small.
+    """Mark a frame of longs and arrays for broadcast if all its values together are counted to be few.
 
-    Beyond ``BROADCAST_ROWS`` the frame is returned as it is, and Spark joins
+    Beyond ``BROADCAST_LONGS`` the frame is returned as it is, and Spark joins
     it by a shuffle with the same result.
     """
-    few = df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return F.broadcast(df) if few else df
+    longs = F.lit(len(df.columns))
+    for field in df.schema:
+        if isinstance(field.dataType, ArrayType):
+            # An array of structs holds one value for each of their fields.
+            width = len(field.dataType.elementType) if isinstance(field.dataType.elementType, StructType) else 1
+            longs = longs + width * F.greatest(F.size(field.name), F.lit(0))
+    total = df.agg(F.sum(longs)).first()[0] or 0
+    return F.broadcast(df) if total <= BROADCAST_LONGS else df
+
+
+def joined_evenly(rows: DataFrame, keyed: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Inner join of ``rows`` with a frame that says, in the column ``count``, how many of them have each key.
+
+    Hot keys are fewer than ``HOT_KEYS`` by arithmetic, so their side is broadcast
+    and their rows stay where they are.  All others are joined by a shuffle, in
+    which no key has many rows.  ``rows`` is read twice and should be stored.
+    """
+    hot = F.col(count) * HOT_KEYS > rows.count()
+    return rows.join(F.broadcast(keyed.where(hot).drop(count)), keys).unionByName(rows.join(keyed.where(~hot).drop(count), keys))
 
 
 def unused(df: DataFrame, name: str) -> str:

@@ -6,9 +6,12 @@ between the words don't matter, nor does what surrounds the run.
 1. *Mark.*  Of all half-length word sequences inside a window of ``length``
    words, the one with the smallest hash marks the window.  Equal windows have
    equal marks, so a window whose mark occurs once is not repeated.
-2. *Match.*  The other windows are hashed whole.  The first place of each
-   window stays; every later place is a copy.
-3. *Join.*  Windows that follow one another are joined into the exact run.
+2. *Match.*  Neighbouring windows with one repeated mark form a block, which is
+   one row however many windows it has.  Equal blocks hold equal windows, so only
+   one copy of each block lists its windows; the first place of each window is
+   found among these.  Every later place of it is a copy.
+3. *Join.*  What a block's windows copy is told to all places of the block, and
+   stretches that follow one another are joined into the exact run.
 """
 
 from __future__ import annotations
@@ -19,11 +22,11 @@ from re import compile as pattern
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unravel.llm.frames import narrow, stored
-from unravel.llm.words import BETWEEN_SPACES, U64, runs, word_hashes
+from unravel.llm.frames import joined_evenly, narrow, stored
+from unravel.llm.words import BETWEEN_SPACES, U64, mixed, runs, word_hashes
 
 #: Texts hashed together.
 TEXTS_AT_ONCE = 200
@@ -76,15 +79,21 @@ def repeated_marks(texts: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(halves[places].view(np.int64)), part.column(0).take(text), part.column(1).take(text)], names=["mark", "id", "source"])
 
     marks = stored(texts.select("id", "source", "text").mapInArrow(mark, "mark long, id long, source long"), "run-marks")
-    often = marks.groupBy("mark").agg(F.count("*").alias("rows")).where("rows > 1").select("mark")
-    found = stored(marks.join(often, "mark"), "repeated-marks").groupBy("source").agg(F.min("id").alias("id"), F.collect_set("mark").alias("marks"))
+    often = marks.groupBy("mark").agg(F.count("*").alias("rows")).where("rows > 1")
+    found = stored(joined_evenly(marks, often, ["mark"], "rows"), "repeated-marks").groupBy("source").agg(F.min("id").alias("id"), F.collect_set("mark").alias("marks"))
     return stored(found.orderBy("id", "source").withColumn("doc", F.monotonically_increasing_id()), "marked-texts")
 
 
-def repeated_windows(texts: DataFrame, marked: DataFrame, length: int) -> DataFrame:
-    """(window, doc, place) of every window whose mark is repeated."""
+def repeated_blocks(texts: DataFrame, marked: DataFrame, length: int) -> DataFrame:
+    """(block, doc, place, windows): neighbouring windows of one line with the same repeated mark.
+
+    ``block`` tells different blocks apart and ``place`` is that of the first
+    window.  ``windows`` are their hashes, or null where the same task has listed
+    an equal block already.
+    """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
@@ -93,17 +102,58 @@ def repeated_windows(texts: DataFrame, marked: DataFrame, length: int) -> DataFr
                 words, line_at = word_hashes(lines.flatten(), BETWEEN_SPACES)
                 at = line_at[of_text]
                 begins, marks, _ = window_marks(words, at, length)
-                begins = begins[np.isin(marks, part.column(2).flatten().to_numpy().view(U64))]
+                repeated = np.isin(marks, part.column(2).flatten().to_numpy().view(U64))
+                begins, marks = begins[repeated], marks[repeated]
                 if not len(begins):
                     continue
                 line = np.searchsorted(line_at, begins, "right") - 1
                 leaves = begins + length > line_at[line + 1]
-                text = np.searchsorted(at, begins, "right") - 1
-                place = (line - of_text[text] << _LINE) + (begins - at[text] << _WORD) + leaves
-                yield pa.RecordBatch.from_arrays([pa.array(runs(words, length)[begins].view(np.int64)), part.column(0).take(pa.array(text)), pa.array(place)], names=["window", "doc", "place"])
+                changes = (begins[1:] != begins[:-1] + 1) | (marks[1:] != marks[:-1]) | (line[1:] != line[:-1]) | (leaves[1:] != leaves[:-1])
+                first = np.flatnonzero(np.append(True, changes))
+                # No block has more than ``length`` windows, so its first and last one hold all its words.
+                within = np.arange(len(begins)) - np.repeat(first, np.diff(np.append(first, len(begins))))
+                first = np.flatnonzero(within % length == 0)
+                after = np.append(first[1:], len(begins))
+
+                hashes = runs(words, length)[begins]
+                block = mixed(mixed(hashes[first]) + hashes[after - 1] + (after - first).astype(U64)).view(np.int64)
+                windows = []
+                for name, a, b in zip(block.tolist(), first.tolist(), after.tolist()):
+                    windows.append(None if name in seen else hashes[a:b].view(np.int64))
+                    seen.add(name)
+                text = np.searchsorted(at, begins[first], "right") - 1
+                place = (line[first] - of_text[text] << _LINE) + (begins[first] - at[text] << _WORD) + leaves[first]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block), part.column(0).take(pa.array(text)), pa.array(place), pa.array(windows, pa.list_(pa.int64()))], names=["block", "doc", "place", "windows"]
+                )
 
     joined = texts.join(narrow(marked.select("source", "doc", "marks")), "source")
-    return stored(joined.select("doc", "text", "marks").mapInArrow(match, "window long, doc long, place long"), "run-windows")
+    return stored(joined.select("doc", "text", "marks").mapInArrow(match, "block long, doc long, place long, windows array<long>"), "run-blocks")
+
+
+def copied_stretches(blocks: DataFrame) -> DataFrame:
+    """(block, at, n, first_doc, first_word, rows): windows ``at`` and the next of a block that have other places, and where the first ones are.
+
+    ``rows`` is the number of places of the block.
+    """
+    place = F.struct("doc", "place")
+    each = blocks.groupBy("block").agg(
+        F.min(place).alias("own"), (F.min(place) != F.max(place)).alias("again"), F.count("*").alias("rows"), F.first("windows", ignorenulls=True).alias("windows")
+    )
+    windows = stored(each.select("block", "own", "again", "rows", F.posexplode("windows").alias("at", "window")), "run-windows")
+    there = F.struct("own.doc", (F.col("own.place") + F.shiftleft(F.col("at").cast("long"), _WORD)).alias("place"))
+    first = windows.groupBy("window").agg(F.min(there).alias("first"), F.max("again").alias("more"), F.count("*").alias("blocks")).where("more or blocks > 1")
+    found = joined_evenly(windows.select("block", "rows", "at", "window"), first.drop("more"), ["window"], "blocks")
+    placed = found.select("block", "rows", "at", F.col("first.doc").alias("first_doc"), _word(F.col("first.place")).alias("first_word"))
+    shifted = placed.withColumn("shift", F.col("first_word") - F.col("at"))
+    step = F.col("at") - F.row_number().over(Window.partitionBy("block", "first_doc", "shift").orderBy("at"))
+    joined = shifted.withColumn("step", step).groupBy("block", "rows", "first_doc", "shift", "step")
+    return joined.agg(F.min("at").alias("at"), F.count("*").alias("n"), F.min("first_word").alias("first_word")).drop("shift", "step")
+
+
+def _word(place: Column) -> Column:
+    """The index of a place's word in its text."""
+    return F.shiftright(place, _WORD).bitwiseAND(F.lit((1 << _LINE - _WORD) - 1))
 
 
 def shared_runs(texts: DataFrame, length: int) -> DataFrame:
@@ -117,27 +167,27 @@ def shared_runs(texts: DataFrame, length: int) -> DataFrame:
     part of it.
     """
     marked = repeated_marks(texts, length)
-    windows = repeated_windows(texts, marked, length)
-    word = lambda place: F.shiftright(place, _WORD).bitwiseAND(F.lit((1 << _LINE - _WORD) - 1))
+    blocks = repeated_blocks(texts, marked, length)
+    stretches = stored(copied_stretches(blocks), "copied-stretches")
 
-    first = windows.groupBy("window").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    placed = windows.join(first, "window").select(
-        "doc", "place", word(F.col("place")).alias("word"), F.col("first.doc").alias("first_doc"), word(F.col("first.place")).alias("first_word")
-    )
+    placed = joined_evenly(blocks.drop("windows"), stretches, ["block"], "rows").withColumn("place", F.col("place") + F.shiftleft(F.col("at").cast("long"), _WORD))
+    placed = placed.withColumn("word", _word(F.col("place"))).withColumn("after", F.col("word") + F.col("n"))
     apart = (F.col("doc") != F.col("first_doc")) | (F.col("word") >= F.col("first_word") + length)
     placed = placed.withColumn("removed", apart).where(apart | (F.col("word") == F.col("first_word")))
 
     order = Window.partitionBy("doc", "first_doc", "removed").orderBy("word")
-    joined = placed.withColumn("run", F.col("word") - F.dense_rank().over(order)).groupBy("doc", "first_doc", "removed", "run").agg(
-        F.min("word").alias("word"), (F.max("word") - F.min("word") + length).alias("n_words"), F.min_by("first_word", "word").alias("first_word"),
+    reached = F.max("after").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = placed.withColumn("begins", F.coalesce(F.col("word") > reached, F.lit(True)).cast("int"))
+    joined = begins.withColumn("run", F.sum("begins").over(order)).groupBy("doc", "first_doc", "removed", "run").agg(
+        F.min("word").alias("word"), (F.max("after") - 1 - F.min("word") + length).alias("n_words"), F.min_by("first_word", "word").alias("first_word"),
         F.shiftright(F.min("place"), _LINE).cast("int").alias("paragraph"),
         ((F.max(F.col("place").bitwiseAND(F.lit(1))) == 0) & (F.shiftright(F.min("place"), _LINE) == F.shiftright(F.max("place"), _LINE))).alias("one_line"),
     )
     joined = stored(joined.drop("run"), "joined-runs")
 
-    begins = joined.where("not removed").groupBy("first_doc").agg(F.collect_list("word").alias("begins"))
+    firsts = joined.groupBy("first_doc").agg(F.collect_list(F.when(~F.col("removed"), F.col("word"))).alias("begins"), F.count("*").alias("rows"))
     begin = F.array_max(F.filter("begins", lambda b: b <= F.col("first_word")))
-    grouped = joined.join(begins, "first_doc").withColumn("group_id", F.xxhash64("first_doc", begin))
+    grouped = joined_evenly(joined, firsts, ["first_doc"], "rows").withColumn("group_id", F.xxhash64("first_doc", begin))
     return grouped.join(marked.select("doc", "id", "source"), "doc").select("id", "source", "paragraph", "word", "n_words", "one_line", "group_id", "removed")
 
 
