@@ -99,7 +99,8 @@ def test_ordinal_fit_orders_grades():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(1500, 3))
     grades = np.digitize(x @ [2.0, -1.0, 0.0] + rng.logistic(size=1500), [-0.5, 1.5])
-    weights, thresholds = toxicity.fit_ordinal(x, grades, 3)
+    text, word = np.indices(x.shape).reshape(2, -1)
+    weights, thresholds = toxicity.fit_ordinal(toxicity.Uses(text, word, x.ravel(), *x.shape), grades, 3)
     assert thresholds[0] < thresholds[1]
     assert np.allclose(weights, [2, -1, 0], atol=0.35) and np.allclose(thresholds, [-0.5, 1.5], atol=0.35)
 

@@ -70,13 +70,15 @@ def shingle_loads(texts: DataFrame, column: str, words: int = SHINGLE_WORDS) ->
     schema = "block long, counts binary"
     tables = texts.select(F.col(column).cast("string")).mapInArrow(count, schema)
     summed = tables.repartition(16, "block").mapInArrow(add, schema).toArrow()
-    loads = np.zeros((1 << LOAD_BITS - _BLOCK_BITS, 1 << _BLOCK_BITS), np.int64)
-    for block, counts in zip(summed["block"].to_pylist(), summed["counts"].to_pylist()):
-        loads[block] = np.frombuffer(counts, np.int64)
-    loads = loads.reshape(-1)
-    usual = loads.mean() + 4 * np.sqrt(loads.mean()) + 1
-    steps = 1 + 8 * np.log2(np.maximum(loads, usual) / usual)
-    return np.where(loads > usual, np.minimum(steps, 255), 0).astype(np.uint8)
+    blocks = [(block, np.frombuffer(counts.as_buffer(), np.int64)) for block, counts in zip(summed["block"].to_pylist(), summed["counts"])]
+    mean = sum(int(counts.sum()) for _, counts in blocks) / (1 << LOAD_BITS)
+    usual = mean + 4 * np.sqrt(mean) + 1
+    # One block at a time, so that the driver never holds the whole table as doubles.
+    out = np.zeros((1 << LOAD_BITS - _BLOCK_BITS, 1 << _BLOCK_BITS), np.uint8)
+    for block, counts in blocks:
+        steps = 1 + 8 * np.log2(np.maximum(counts, usual) / usual)
+        out[block] = np.where(counts > usual, np.minimum(steps, 255), 0)
+    return out.reshape(-1)
 
 
 def set_profiles(texts: DataFrame, loads: np.ndarray, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

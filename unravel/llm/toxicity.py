@@ -12,7 +12,7 @@ more are grade 2.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,10 @@ from unravel.llm.words import ALPHANUMERIC, U64, shingle_sets, word_hashes
 TRAINING_TEXTS = 20_000
 #: Words are told apart by so many bits of their hashes.
 WORD_BITS = 20
-#: Words with a weight: those whose use differs most between toxic and clean texts.
-FEATURES = 400
+#: From this likelihood ratio (as a signed root) on, a word gets a weight: its use differs between toxic and clean texts beyond chance.
+TELLING = 3.0
+#: Keeps the weights of rare words small, which leaves clean texts alone.
+PENALTY = 10.0
 #: Texts that a word must occur in to get a weight.
 LEAST_TEXTS = 3
 #: From this likelihood ratio (as a signed root) on, a word marks toxic texts.
@@ -48,24 +50,41 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -50, 50)))
 
 
-def fit_ordinal(x: np.ndarray, grades: np.ndarray, levels: int, penalty: float = 1.0, rounds: int = 400) -> tuple[np.ndarray, np.ndarray]:
+@dataclass
+class Uses:
+    """A sparse matrix of texts by words: only the words that a text uses are listed."""
+
+    text: np.ndarray
+    word: np.ndarray
+    value: np.ndarray
+    texts: int
+    words: int
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.text, self.value * weights[self.word], self.texts)
+
+    def sums(self, per_text: np.ndarray) -> np.ndarray:
+        return np.bincount(self.word, self.value * per_text[self.text], self.words)
+
+
+def fit_ordinal(x: Uses, grades: np.ndarray, levels: int, penalty: float = 1.0, rounds: int = 400) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of highest penalised likelihood, by accelerated gradient steps.
 
-    ``x``: texts by features; ``grades``: 0 to ``levels`` - 1.  Thresholds stay
-    ordered because all but the first are kept as logarithms of their distances.
+    ``grades``: 0 to ``levels`` - 1 per text.  Thresholds stay ordered because
+    all but the first are kept as logarithms of their distances.
     """
     n = len(grades)
-    scale = np.sqrt((x**2).mean(0)) + 1e-3
-    x = x / scale
-    p = np.zeros(x.shape[1] + levels - 1)
-    p[x.shape[1]] = 1.0
-    ahead, step = p.copy(), 1.0
+    scale = np.sqrt(np.bincount(x.word, x.value**2, x.words) / n) + 1e-3
+    x = replace(x, value=x.value / scale[x.word])
+    p = np.zeros(x.words + levels - 1)
+    p[x.words] = 1.0
+    ahead = p.copy()
     first, second = np.zeros_like(p), np.zeros_like(p)
     for i in range(1, rounds + 1):
-        w, cut = ahead[: x.shape[1]], ahead[x.shape[1] :]
+        w, cut = ahead[: x.words], ahead[x.words :]
         gaps = np.exp(cut[1:])
         t = cut[0] + np.concatenate([[0.0], np.cumsum(gaps)])
-        up = 1 / (1 + np.exp(np.clip(t - (x @ w)[:, None], -50, 50)))  # P(grade > k)
+        up = 1 / (1 + np.exp(np.clip(t - x.scores(w)[:, None], -50, 50)))  # P(grade > k)
         bounds = np.hstack([np.ones((n, 1)), up, np.zeros((n, 1))])
         chance = np.maximum(bounds[np.arange(n), grades] - bounds[np.arange(n), grades + 1], 1e-12)
         slope = np.hstack([np.zeros((n, 1)), up * (1 - up), np.zeros((n, 1))])
@@ -73,13 +92,13 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, levels: int, penalty: float =
         to_t = np.zeros(levels - 1)
         np.add.at(to_t, grades[grades > 0] - 1, high[grades > 0])
         np.add.at(to_t, grades[grades < levels - 1], -low[grades < levels - 1])
-        gradient = np.concatenate([x.T @ (low - high) + penalty * w, [to_t.sum()], gaps * to_t[::-1].cumsum()[::-1][1:]]) / n
+        gradient = np.concatenate([x.sums(low - high) + penalty * w, [to_t.sum()], gaps * to_t[::-1].cumsum()[::-1][1:]]) / n
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
         step = 0.1 * (1 - i / (rounds + 1))
         ahead = ahead - step * (first / (1 - 0.9**i)) / (np.sqrt(second / (1 - 0.999**i)) + 1e-8)
-    cut = ahead[x.shape[1] :]
-    return ahead[: x.shape[1]] / scale, cut[0] + np.concatenate([[0.0], np.cumsum(np.exp(cut[1:]))])
+    cut = ahead[x.words :]
+    return ahead[: x.words] / scale, cut[0] + np.concatenate([[0.0], np.cumsum(np.exp(cut[1:]))])
 
 
 def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -131,19 +150,19 @@ def train(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> Or
         gain = np.nan_to_num(bad * np.log(bad / (clean + bad) / share)) + np.nan_to_num(clean * np.log(clean / (clean + bad) / (1 - share)))
     sure = np.sign(bad * (1 - share) - clean * share) * np.sqrt(2 * np.maximum(gain, 0))
     sure[clean + bad < LEAST_TEXTS] = 0
-    features = np.argsort(-np.abs(sure), kind="stable")[:FEATURES]
-    features = features[sure[features] != 0]
+    features = np.flatnonzero(np.abs(sure) >= TELLING)
     marked = (sure > MARKED) & (bad > clean)
 
-    column = np.full(1 << WORD_BITS, -1)
+    column = np.full(1 << WORD_BITS, -1, np.int32)
     column[features] = np.arange(len(features))
-    x, uses = np.zeros((len(toxic), len(features))), np.zeros(len(toxic))
+    uses, found = np.zeros(len(toxic)), []
     for i, (own, count) in enumerate(zip(slots, counts)):
         has = column[own] >= 0
-        x[i, column[own[has]]] = np.log2(1 + count[has])
+        found.append((np.full(has.sum(), i, np.int32), column[own[has]], np.log2(1 + count[has])))
         uses[i] = count[marked[own]].sum()
+    x = Uses(*(np.concatenate(part) for part in zip(*found)), len(toxic), len(features))
     grades = np.where(toxic, np.where(uses >= SEVERE_USES, 2, 1), 0)
-    w, thresholds = fit_ordinal(x, grades, 3)
+    w, thresholds = fit_ordinal(x, grades, 3, PENALTY)
     weights = np.zeros(1 << WORD_BITS, np.float32)
     weights[features] = w
     return OrdinalModel(weights, thresholds)
