@@ -40,6 +40,9 @@ def test_piece_encoder_equals_the_library(folder):
     library, own = SentencePieceProcessor(model_file=path), pieces.PieceEncoder(pieces.Vocabulary(path))
     for text in odd_texts(4000):
         assert np.frombuffer(own.encode(text), "<i4").tolist() == library.encode(text), repr(text)
+    for spaces in (2, 15, 16, 17, 33, 500, 100_000):
+        text = "padded" + " " * spaces + "text"
+        assert np.frombuffer(own.encode(text), "<i4").tolist() == library.encode(text), spaces
 
 
 def test_pieces_decode_as_the_library_does(spark, folder):

@@ -14,6 +14,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import partial
+from heapq import heappop, heappush
 from re import compile as pattern
 
 import ahocorasick
@@ -88,6 +89,33 @@ class PieceEncoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def merge_long(self, text: str) -> list[str]:
+        """The same as ``merge`` in O(n log n): the pairs wait in a heap, and merged characters leave a linked list."""
+        parts: list[str] = list(text)
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+
+        def offer(i: int) -> None:
+            if i >= 0 and after[i] < len(parts):
+                joined = parts[i] + parts[after[i]]
+                if joined in self.scores:
+                    heappush(pairs, (-self.scores[joined], i, joined))
+
+        pairs: list[tuple[float, int, str]] = []
+        for i in range(len(parts)):
+            offer(i)
+        while pairs:
+            _, i, joined = heappop(pairs)
+            # A pair is out of date once either side of it has been merged.
+            if not parts[i] or after[i] >= len(parts) or parts[i] + parts[after[i]] != joined:
+                continue
+            gone = after[i]
+            parts[i], parts[gone], after[i] = joined, "", after[gone]
+            if after[i] < len(parts):
+                before[after[i]] = i
+            offer(before[i])
+            offer(i)
+        return [p for p in parts if p]
+
     def _suit(self, left: str, right: str) -> bool:
         suit = self.suits[left, right] = self.merge(left + right) == [left, right]
         return suit
@@ -96,7 +124,7 @@ class PieceEncoder:
         """The word's tokens; characters without a piece stand alone."""
         if word.startswith(SPACE * 2):
             # Pieces of several spaces share one score, so only merging decides between them.
-            return self.merge(word)
+            return self.merge_long(word)
         # Lengths of the tokens from each position: matches are found by their ends, so they ascend.
         at: list[list[int]] = [[1] for _ in word]
         for end, length in self.matches.iter(word):
