@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from unravel.llm import links, passages, set_join
+from unravel.llm import links, passages, runs, set_join
 from unravel.llm.words import outline
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -140,3 +140,32 @@ def test_passages_over_several_lines_and_inside_longer_ones(spark):
     found = [r for r in passages.repeated_passages(docs).collect() if r.n_words == 66]
     assert {(r.doc_id, r.paragraph, r.word, r.copies, r.removed) for r in found} == {(None, 0, 0, 3, False), (1, 1, 5, 3, True), (2, 0, 40, 3, True)}
     assert len({r.group_id for r in found}) == 1
+
+
+def test_runs_match_a_comparison_of_all_windows(spark):
+    """Words that lie in a window with an earlier, not overlapping copy are removed, and no others."""
+    rng = random.Random(19)
+    length = 12
+    stock = [[rng.choice(WORDS) for _ in range(40)] for _ in range(4)]
+    texts = []
+    for i in range(80):
+        words = []
+        for _ in range(rng.randint(0, 5)):
+            part = list(rng.choice(stock))[rng.randint(0, 15) : rng.randint(20, 40)]
+            if rng.random() < 0.5:
+                part[rng.randrange(len(part))] = "edited"
+            words += part + rng.choices(WORDS, k=rng.randint(0, 9)) + ["la", "li"] * rng.choice([0, 0, 15])
+        texts.append((i, "".join(w + rng.choice(["\n", " ", " ", " ", " "]) for w in words)))
+    texts += [(80, texts[3][1]), (81, texts[4][1]), (82, None), (83, "")]
+
+    first, expected = {}, set()
+    for i, text in texts:
+        words = (text or "").split()
+        for w in range(len(words) - length + 1):
+            doc, word = first.setdefault(tuple(words[w : w + length]), (i, w))
+            if doc != i or w >= word + length:
+                expected |= {(i, k) for k in range(w, w + length)}
+    docs = spark.createDataFrame(texts, "id long, text string").withColumn("source", F.xxhash64("id", "text")).repartition(5)
+    found = runs.shared_runs(docs, length).where("removed").collect()
+    assert {(r.id, k) for r in found for k in range(r.word, r.word + r.n_words)} == expected
+    assert len(expected) > 1000

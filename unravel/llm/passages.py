@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unravel.llm.frames import documents, narrow, stored, unused
+from unravel.llm.frames import documents, joined_evenly, narrow, stored, unused
 from unravel.llm.links import components, linked_groups
 from unravel.llm.runs import shared_runs, without_words
 from unravel.llm.set_join import PERCENT, SHINGLE_WORDS, similar_pairs
@@ -123,10 +123,14 @@ def repeated_paragraphs(
     found = paragraph_profiles(texts, min_words, words, percent)
     found = stored(found.withColumn("node", F.monotonically_increasing_id()), "paragraphs")
 
-    classes = found.groupBy("n", "digest", "digest2").agg(F.min("node").alias("b"), F.count("*").alias("rows")).where("rows > 1")
-    equal = found.join(classes, ["n", "digest", "digest2"]).where("node != b").select(F.col("node").alias("a"), "b")
-
-    entries = found.select(F.explode("bands").alias("key"), F.col("node").alias("id"), "n", F.lit(0).cast("long").alias("pos"))
+    # Equal paragraphs are one class, for which one of them is compared with others.
+    key = ["n", "digest", "digest2"]
+    keyed = F.col("bands").isNotNull()
+    classes = found.groupBy(*key).agg(F.min(F.when(keyed, F.col("node"))).alias("one"), F.count("*").alias("rows")).where("rows > 1")
+    classes = stored(classes, "equal-paragraphs")
+    spare = found.where(keyed).select("node", *key).join(classes, key).where("node != one").select("node")
+    compared = found.where(keyed).join(narrow(stored(spare, "spare-paragraphs")), "node", "left_anti")
+    entries = compared.select(F.explode("bands").alias("key"), F.col("node").alias("id"), "n", F.lit(0).cast("long").alias("pos"))
 
     def compare(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -135,13 +139,18 @@ def repeated_paragraphs(
         lines = texts.withColumn("source", F.xxhash64("id", "text")).join(narrow(places), "source")
         return similar_pairs(pairs, lines.select(F.col("node").alias("id"), line.alias("text")), words, percent)
 
-    groups = components(equal.union(linked_groups(entries, found.select(F.col("node").alias("id"), "outline"), compare, percent)))
-    copies = stored(found.drop("outline", "bands").join(groups.withColumnRenamed("id", "node"), "node"), "passage-copies")
-    per_group = copies.groupBy("component").agg(F.count("*").alias("copies"), F.min(F.struct("id", "source", "paragraph")).alias("first"))
-    first = F.struct("id", "source", "paragraph").eqNullSafe(F.col("first"))
-    return copies.join(per_group, "component").select(
+    groups = stored(components(linked_groups(entries, found.select(F.col("node").alias("id"), "outline"), compare, percent)), "paragraph-groups")
+    equal = classes.join(groups, F.col("one") == F.col("id"), "left").select(*key, "rows", F.coalesce("component", "one").alias("component"))
+    single = groups.join(classes, F.col("id") == F.col("one"), "left_anti").select(F.col("id").alias("node"), "component")
+    places, columns = found.drop("outline", "bands"), ["id", "source", "paragraph", "words", "component"]
+    copies = joined_evenly(places, equal, key, "rows").select(columns).union(places.join(narrow(single), "node").select(columns))
+    copies = stored(copies, "passage-copies")
+
+    place = F.struct("id", "source", "paragraph")
+    per_group = copies.groupBy("component").agg(F.count("*").alias("rows"), F.count("*").alias("copies"), F.min(place).alias("first"))
+    return joined_evenly(copies, per_group, ["component"], "rows").select(
         F.col("id").alias(id_column), "source", "paragraph", F.col("words").alias("n_words"),
-        F.col("component").alias("group_id"), "copies", (~first).alias("removed"),
+        F.col("component").alias("group_id"), "copies", (~place.eqNullSafe(F.col("first"))).alias("removed"),
     )
 
 

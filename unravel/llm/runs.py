@@ -7,9 +7,10 @@ between the words don't matter, nor does what surrounds the run.
    words, the one with the smallest hash marks the window.  Equal windows have
    equal marks, so a window whose mark occurs once is not repeated.
 2. *Match.*  Neighbouring windows with one repeated mark form a block, which is
-   one row however many windows it has.  Equal blocks hold equal windows, so only
-   one copy of each block lists its windows; the first place of each window is
-   found among these.  Every later place of it is a copy.
+   one row however many windows it has.  Equal blocks hold equal windows, and
+   different blocks can only share windows that have the same mark in the same
+   place.  Where they do, one copy of each block lists its windows, and the first
+   place of each window is found among these.  Every later place of it is a copy.
 3. *Join.*  What a block's windows copy is told to all places of the block, and
    stretches that follow one another are joined into the exact run.
 """
@@ -85,12 +86,15 @@ def repeated_marks(texts: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_blocks(texts: DataFrame, marked: DataFrame, length: int) -> DataFrame:
-    """(block, doc, place, windows): neighbouring windows of one line with the same repeated mark.
+    """(block, doc, place, mark, n, offsets, windows): neighbouring windows of one line with the same repeated mark.
 
     ``block`` tells different blocks apart and ``place`` is that of the first
-    window.  ``windows`` are their hashes, or null where the same task has listed
-    an equal block already.
+    window.  The other columns are null where the same task has listed an equal
+    block already: the mark, the number of windows, one bit for each distance
+    from a window's begin to its mark, and the windows' hashes.  No bit is set
+    if the distances don't tell the windows apart, or don't fit.
     """
+    span = length - (length + 1) // 2 + 1
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -101,7 +105,7 @@ def repeated_blocks(texts: DataFrame, marked: DataFrame, length: int) -> DataFra
                 of_text = lines.offsets.to_numpy() - lines.offsets[0].as_py()
                 words, line_at = word_hashes(lines.flatten(), BETWEEN_SPACES)
                 at = line_at[of_text]
-                begins, marks, _ = window_marks(words, at, length)
+                begins, marks, halves = window_marks(words, at, length)
                 repeated = np.isin(marks, part.column(2).flatten().to_numpy().view(U64))
                 begins, marks = begins[repeated], marks[repeated]
                 if not len(begins):
@@ -121,26 +125,51 @@ def repeated_blocks(texts: DataFrame, marked: DataFrame, length: int) -> DataFra
                 for name, a, b in zip(block.tolist(), first.tolist(), after.tolist()):
                     windows.append(None if name in seen else hashes[a:b].view(np.int64))
                     seen.add(name)
+                known = np.array([w is None for w in windows])
+                count = after - first
+                farthest = halves[begins[first][:, None] + np.arange(span)].argmin(axis=1)
+                # A mark that occurs again inside a block serves more windows than lie before it.
+                plain = (count <= farthest + 1) & (span < 64)
+                ones = (U64(1) << np.where(plain, count, 0).astype(U64)) - U64(1)
+                offsets = ones << np.where(plain, farthest + 1 - count, 0).astype(U64)
                 text = np.searchsorted(at, begins[first], "right") - 1
                 place = (line[first] - of_text[text] << _LINE) + (begins[first] - at[text] << _WORD) + leaves[first]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(block), part.column(0).take(pa.array(text)), pa.array(place), pa.array(windows, pa.list_(pa.int64()))], names=["block", "doc", "place", "windows"]
+                    [
+                        pa.array(block), part.column(0).take(pa.array(text)), pa.array(place), pa.array(marks[first].view(np.int64), mask=known),
+                        pa.array(count, pa.int64(), mask=known), pa.array(offsets.view(np.int64), mask=known), pa.array(windows, pa.list_(pa.int64())),
+                    ],
+                    names=["block", "doc", "place", "mark", "n", "offsets", "windows"],
                 )
 
     joined = texts.join(narrow(marked.select("source", "doc", "marks")), "source")
-    return stored(joined.select("doc", "text", "marks").mapInArrow(match, "block long, doc long, place long, windows array<long>"), "run-blocks")
+    return stored(joined.select("doc", "text", "marks").mapInArrow(match, "block long, doc long, place long, mark long, n long, offsets long, windows array<long>"), "run-blocks")
 
 
 def copied_stretches(blocks: DataFrame) -> DataFrame:
-    """(block, at, n, first_doc, first_word, rows): windows ``at`` and the next of a block that have other places, and where the first ones are.
+    """(block, rows, first_doc, at, n, first_word): windows ``at`` and the next of a block that have other places, and where the first ones are.
 
-    ``rows`` is the number of places of the block.
+    ``rows`` is the number of places of the block.  Blocks share no window if
+    their marks differ or if no two windows of one mark have it at the same
+    distance; then all windows of a block have their first place in its first one.
     """
     place = F.struct("doc", "place")
     each = blocks.groupBy("block").agg(
-        F.min(place).alias("own"), (F.min(place) != F.max(place)).alias("again"), F.count("*").alias("rows"), F.first("windows", ignorenulls=True).alias("windows")
+        F.min(place).alias("own"), (F.min(place) != F.max(place)).alias("again"), F.count("*").alias("rows"),
+        F.max("mark").alias("mark"), F.max("n").alias("n"), F.max("offsets").alias("offsets"),
+    )
+    each = stored(each, "distinct-blocks")
+    shared = F.sum("n") != F.bit_count(F.bit_or("offsets"))
+    marks = each.groupBy("mark").agg(F.count("*").alias("blocks"), shared.alias("shared"))
+    marked = stored(joined_evenly(each.drop("offsets"), marks, ["mark"], "blocks"), "compared-blocks")
+    whole = marked.where("again and not shared").select(
+        "block", "rows", F.col("own.doc").alias("first_doc"), F.lit(0).alias("at"), "n", _word(F.col("own.place")).alias("first_word")
     )
-    windows = stored(each.select("block", "own", "again", "rows", F.posexplode("windows").alias("at", "window")), "run-windows")
+
+    unsure = marked.where("shared").select("block", "own.doc", "own.place", "again", "rows")
+    listed = blocks.where("windows is not null").select("block", "windows").join(narrow(unsure), "block")
+    listed = listed.groupBy("block", "doc", "place", "again", "rows").agg(F.first("windows").alias("windows"))
+    windows = stored(listed.select("block", place.alias("own"), "again", "rows", F.posexplode("windows").alias("at", "window")), "run-windows")
     there = F.struct("own.doc", (F.col("own.place") + F.shiftleft(F.col("at").cast("long"), _WORD)).alias("place"))
     first = windows.groupBy("window").agg(F.min(there).alias("first"), F.max("again").alias("more"), F.count("*").alias("blocks")).where("more or blocks > 1")
     found = joined_evenly(windows.select("block", "rows", "at", "window"), first.drop("more"), ["window"], "blocks")
@@ -148,7 +177,8 @@ def copied_stretches(blocks: DataFrame) -> DataFrame:
     shifted = placed.withColumn("shift", F.col("first_word") - F.col("at"))
     step = F.col("at") - F.row_number().over(Window.partitionBy("block", "first_doc", "shift").orderBy("at"))
     joined = shifted.withColumn("step", step).groupBy("block", "rows", "first_doc", "shift", "step")
-    return joined.agg(F.min("at").alias("at"), F.count("*").alias("n"), F.min("first_word").alias("first_word")).drop("shift", "step")
+    joined = joined.agg(F.min("at").alias("at"), F.count("*").alias("n"), F.min("first_word").alias("first_word")).drop("shift", "step")
+    return whole.unionByName(joined)
 
 
 def _word(place: Column) -> Column:
@@ -170,7 +200,7 @@ def shared_runs(texts: DataFrame, length: int) -> DataFrame:
     blocks = repeated_blocks(texts, marked, length)
     stretches = stored(copied_stretches(blocks), "copied-stretches")
 
-    placed = joined_evenly(blocks.drop("windows"), stretches, ["block"], "rows").withColumn("place", F.col("place") + F.shiftleft(F.col("at").cast("long"), _WORD))
+    placed = joined_evenly(blocks.select("block", "doc", "place"), stretches, ["block"], "rows").withColumn("place", F.col("place") + F.shiftleft(F.col("at").cast("long"), _WORD))
     placed = placed.withColumn("word", _word(F.col("place"))).withColumn("after", F.col("word") + F.col("n"))
     apart = (F.col("doc") != F.col("first_doc")) | (F.col("word") >= F.col("first_word") + length)
     placed = placed.withColumn("removed", apart).where(apart | (F.col("word") == F.col("first_word")))
