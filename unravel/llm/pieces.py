@@ -174,6 +174,11 @@ class PieceEncoder:
             return self._run(SPACE + word)
         return b"".join(map(self._run, _RUNS.findall(SPACE + word)))
 
+    def forget(self) -> None:
+        """Drop the stores of known words."""
+        for store in (self.words, self.runs, self.suits):
+            store.clear()
+
     def encode(self, text: str | None) -> bytes:
         """Ids as packed 32-bit integers, without an end id."""
         if not text:
@@ -200,13 +205,17 @@ def _encode(batches: Iterator[pa.RecordBatch], model_file: str, end_id: int, ids
         _encoders.clear()
         _encoders[model_file] = PieceEncoder(Vocabulary(model_file))
     encode, end = _encoders[model_file].encode, np.array([end_id], "<i4").tobytes()
-    for batch in batches:
-        for start in range(0, batch.num_rows, DOCS_AT_ONCE):
-            part = batch.slice(start, DOCS_AT_ONCE)
-            packed = [encode(text) + end for text in part.column(part.num_columns - 1).to_pylist()]
-            offsets = np.cumsum([0, *(len(p) // 4 for p in packed)])
-            ids = pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), "<i4")))
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids.cast(pa.list_(pa.int32()))], names=[*part.schema.names[:-1], ids_column])
+    try:
+        for batch in batches:
+            for start in range(0, batch.num_rows, DOCS_AT_ONCE):
+                part = batch.slice(start, DOCS_AT_ONCE)
+                packed = [encode(text) + end for text in part.column(part.num_columns - 1).to_pylist()]
+                offsets = np.cumsum([0, *(len(p) // 4 for p in packed)])
+                ids = pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids.cast(pa.list_(pa.int32()))], names=[*part.schema.names[:-1], ids_column])
+    finally:
+        # Workers outlive their tasks, and what runs in them next needs the memory.
+        _encoders[model_file].forget()
 
 
 def _decode(batches: Iterator[pa.RecordBatch], decoded: list[bytes], text_column: str) -> Iterator[pa.RecordBatch]:
