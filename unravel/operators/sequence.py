@@ -74,13 +74,19 @@ def runs_of_equal_values(
     row), ``valid_to`` (``valid_from`` of the next run, NULL for the last) and
     ``rows``.
     """
+    key = list(key)
     seq = sequence_within_key(df, key, order, value, bucket)
-    starts = seq.filter(~F.col("has_prev") | ~F.col(value).eqNullSafe(F.col("prev_value")))
-    w = Window.partitionBy(*key).orderBy("seq")
-    return starts.select(
+    starts = seq.filter(~F.col("has_prev") | ~F.col(value).eqNullSafe(F.col("prev_value"))).withColumn("_bucket", bucket)
+    # The next start lies in the same bucket, or it is the first one of the next bucket that has any.
+    start = F.struct(F.col("seq"), F.col(time).alias("time"))
+    local = starts.withColumn("_next", F.lead(start).over(Window.partitionBy(*key, "_bucket").orderBy("seq")))
+    heads = starts.groupBy(*key, "_bucket").agg(F.min(start).alias("_head"))
+    heads = heads.select(*key, "_bucket", F.lead("_head").over(Window.partitionBy(*key).orderBy("_bucket")).alias("_after"))
+    joined = local.join(heads, key + ["_bucket"]).withColumn("_next", F.coalesce("_next", "_after"))
+    return joined.select(
         *key,
         F.col(value),
         F.col(time).alias("valid_from"),
-        F.lead(time).over(w).alias("valid_to"),
-        (F.coalesce(F.lead("seq").over(w), F.col("key_rows") + 1) - F.col("seq")).cast("int").alias("rows"),
+        F.col("_next.time").alias("valid_to"),
+        (F.coalesce("_next.seq", F.col("key_rows") + 1) - F.col("seq")).cast("int").alias("rows"),
     )
