@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from unravel.plans import card_documents as CD
 from unravel.plans import statements as S
 from unravel.plans.statement_spec import TABLE_NAMES
+from unravel.sources.tables import spread
 
 
 def _stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int) -> DataFrame:
@@ -31,7 +32,8 @@ def _stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_
 
 
 def _run(stream: DataFrame, handler, checkpoint_dir: str) -> None:
-    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    """Hand each batch to ``handler``, its rows dealt over the cores: a batch is often a single file."""
+    query = stream.writeStream.foreachBatch(lambda batch, i: handler(spread(batch), i)).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
