@@ -39,3 +39,13 @@ def test_file_load_is_repeatable(spark, sf001, scratch):
     loaded = loads.loaded_table(spark, path, "cards").drop("load_run")
     whole = S.cards(S.nest_orders(lines))
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_repeated_texts_are_stored_once(spark, scratch):
+    """Each of 40 random texts of 100 KB stands in 50 rows; the table takes little more than the texts themselves."""
+    text = F.expr("array_join(transform(sequence(1, 1600), i -> sha2(concat(id, '-', i), 256)), '')")
+    texts = spark.range(0, 40, 1, 1).select("id", text.alias("bills"))
+    rows = texts.select("id", "bills", F.explode(F.sequence(F.lit(1), F.lit(50))).alias("row"))
+    folder = loads.write_tables({"cards": rows}, scratch, **loads.REPEATED_TEXTS)["cards"]
+    assert sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder)) < 1.2 * 40 * 1600 * 64
+    assert spark.read.parquet(folder).groupBy("bills").count().where("count = 50").count() == 40

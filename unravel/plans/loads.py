@@ -22,14 +22,16 @@ from unravel.sources.tables import read_lines, read_table, spread
 
 EXPORTS = "loan_exports"
 RAW_COLUMNS = ("bills", "deposits", "installments", "shopping_sheets")
+#: Rows of one card repeat its texts.  A dictionary with room for them stores each text once, and Zstandard shrinks what repeats beyond it.
+REPEATED_TEXTS = {"compression": "zstd", "parquet.dictionary.page.size": str(16 << 20)}
 
 
-def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet", mode: str = "errorifexists") -> dict[str, str]:
-    """Write each table to ``<path>/<name>``; returns the folder of each."""
+def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet", mode: str = "errorifexists", **options: str) -> dict[str, str]:
+    """Write each table to ``<path>/<name>`` with the writer's ``options``; returns the folder of each."""
     out = {}
     for name, df in tables.items():
         target = os.path.join(path, name)
-        df.write.format(fmt).mode(mode).save(target)
+        df.write.format(fmt).mode(mode).options(**options).save(target)
         out[name] = target
     return out
 
@@ -73,7 +75,7 @@ def full_width_statement_tables(spark: SparkSession, data_dir: str) -> DataFrame
     """Write the five tables with their ancestors' child arrays as text; returns each text column's rows and array elements."""
     from unravel.plans.exports import orders
 
-    written = write_tables(S.full_width_tables(orders(spark, data_dir, keep_raw=True)), work_dir(spark, "full-width"))
+    written = write_tables(S.full_width_tables(orders(spark, data_dir, keep_raw=True)), work_dir(spark, "full-width"), **REPEATED_TEXTS)
     parts = []
     for name, target in written.items():
         table = spark.read.parquet(target)
