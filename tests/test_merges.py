@@ -59,3 +59,13 @@ def test_an_input_without_accepted_lines(spark, scratch):
     assert merges.merged_items(spark, path).count() == 0
     merges.merge_latest_orders(made_up(spark, [(2, 1, "o", ["a"])]), path)
     assert merges.merged_table(spark, path, "bills").count() == 1
+
+
+def test_known_lines_are_not_parsed_again(spark, scratch):
+    path = os.path.join(scratch, "merged")
+    merges.merge_latest_orders(made_up(spark, [(i, 5, f"o{i}", ["a"]) for i in range(6)]), path)
+    first = set(os.listdir(os.path.join(path, "_orders")))
+    merges.merge_latest_orders(made_up(spark, [(i, 5, f"o{i}", ["a"]) for i in range(8)]), path)
+    (second,) = set(os.listdir(os.path.join(path, "_orders"))) - first
+    assert {r.line_id for r in spark.read.parquet(os.path.join(path, "_orders", second)).collect()} == {6, 7}
+    assert merges.merged_table(spark, path, "bills").count() == 8

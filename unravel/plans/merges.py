@@ -24,6 +24,7 @@ from unravel.plans import statements as S
 from unravel.plans.statement_spec import TABLE_NAMES
 from unravel.session import work_dir
 from unravel.sinks.landing import exists
+from unravel.sources.envelope import split_envelope
 from unravel.sources.tables import read_table, spread
 
 EXPORTS = "loan_exports"
@@ -82,16 +83,16 @@ def merge_latest_orders(lines: DataFrame, path: str, buckets: int = BUCKETS) ->
     folder = f"m{uuid4().hex[:12]}"
     places = _places(spark, path)
     bucket = F.pmod(F.xxhash64("order_no"), F.lit(len(places) or buckets)).cast("int").alias("bucket")
+    if places:
+        # Known lines are left out before their payload is parsed, which is the costly part.
+        known = _read(spark, path, LINES, places).select("order_no", "line_id")
+        _, (order_no, *_) = split_envelope(F.col("line"))
+        lines = lines.withColumn("order_no", order_no).join(known, ["order_no", "line_id"], "left_anti").select(*lines.columns)
     nested_path = os.path.join(path, "_orders", folder)
     S.nest_orders(lines).drop("data", "line").write.parquet(nested_path)
     nested = spark.read.parquet(nested_path).where("reject is null")
 
     new = nested.select(bucket, F.size("cards").alias("card_count"), *_LINE[:-1])
-    if places:
-        new = new.join(_read(spark, path, LINES, places).select("bucket", "order_no", "line_id"), ["bucket", "order_no", "line_id"], "left_anti")
-    new_path = os.path.join(path, "_new", folder)
-    new.write.parquet(new_path)
-    new = spark.read.parquet(new_path)
     touched = [r.bucket for r in new.select("bucket").distinct().collect()]
     if places and not touched:
         return 0
@@ -108,8 +109,11 @@ def merge_latest_orders(lines: DataFrame, path: str, buckets: int = BUCKETS) ->
         fresh.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(os.path.join(path, name, f"folder={folder}"))
 
     write(LINES, new.select("bucket", *_LINE))
-    current = _current(_read(spark, path, LINES, dict.fromkeys(touched, folder))).select("order_no", "line_id")
-    winners = nested.join(new.join(current, ["order_no", "line_id"], "left_semi").select("line_id"), "line_id", "left_semi")
+    # Written once, since each of the five tables is joined to it.
+    current_path = os.path.join(path, "_current", folder)
+    _current(_read(spark, path, LINES, dict.fromkeys(touched, folder))).select("order_no", "line_id").write.parquet(current_path)
+    current = spark.read.parquet(current_path)
+    winners = nested.join(current, ["order_no", "line_id"], "left_semi").select(nested.columns)
     for name, table in S.statement_tables(winners).items():
         write(name, table.withColumn("bucket", bucket), current)
 
