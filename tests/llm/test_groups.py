@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from unravel.llm import links, passages, runs, set_join
-from unravel.llm.words import outline
+from unravel.llm import frames, links, passages, runs, set_join
+from unravel.llm.words import mixed, outline
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -169,3 +169,25 @@ def test_runs_match_a_comparison_of_all_windows(spark):
     found = runs.shared_runs(docs, length).where("removed").collect()
     assert {(r.id, k) for r in found for k in range(r.word, r.word + r.n_words)} == expected
     assert len(expected) > 1000
+
+
+def test_texts_stay_in_place_while_runs_are_found(spark, monkeypatch, capsys):
+    """However many marks repeat, no text is shuffled to find the blocks that have them."""
+    written = {}
+    monkeypatch.setattr(frames, "BROADCAST_LONGS", -1)
+    monkeypatch.setattr(runs, "stored", lambda df, name: frames.stored(written.setdefault(name, df), name))
+    docs = spark.createDataFrame([(i, " ".join(WORDS[i : i + 30])) for i in range(6)], "id long, text string").withColumn("source", F.xxhash64("id", "text"))
+    assert {r.id for r in runs.shared_runs(docs, 12).where("removed").collect()} == {1, 2, 3, 4, 5}
+    capsys.readouterr()
+    written["run-blocks"].explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
+def test_key_tables_hold_all_their_keys_and_few_others(spark):
+    keys = mixed(np.arange(30_000, dtype=np.uint64))
+    held = spark.createDataFrame([(int(k),) for k in keys[:10_000].view(np.int64)], "key long")
+    table = frames.key_table(held)
+    assert frames.may_hold(table, keys[:10_000]).all()
+    assert frames.may_hold(table, keys[10_000:]).mean() < 0.1
+    assert not frames.may_hold(frames.key_table(held.limit(0)), keys).any()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -12,6 +13,11 @@ from unravel.session import work_dir
 BROADCAST_LONGS = 2_000_000
 #: A key is hot if it has more than one in this many of all rows; so there are fewer hot keys than this.
 HOT_KEYS = 10_000
+#: A table of keys has this many bits for each, up to 2**MOST_TABLE_BITS bits (32 MB) in all.
+BITS_PER_KEY = 16
+MOST_TABLE_BITS = 28
+#: Bits in one bitmap of Spark's bitmap functions, as a power of two.
+_BITMAP_BITS = 15
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -48,7 +54,33 @@ def joined_evenly(rows: DataFrame, keyed: DataFrame, keys: list[str], count: str
     which no key has many rows.  ``rows`` is read twice and should be stored.
     """
     hot = F.col(count) * HOT_KEYS > rows.count()
-    return rows.join(F.broadcast(keyed.where(hot).drop(count)), keys).unionByName(rows.join(keyed.where(~hot).drop(count), keys))
+    often = F.broadcast(keyed.where(hot).drop(count))
+    others = rows.join(F.broadcast(often.select(keys)), keys, "left_anti")
+    return rows.join(often, keys).unionByName(others.join(keyed.where(~hot).drop(count), keys))
+
+
+def key_table(keys: DataFrame) -> np.ndarray:
+    """A bit table of hashes, small enough for every task, that finds rows which may have one of them.
+
+    ``keys`` has one column of longs with evenly spread low bits, and should be
+    stored.  ``may_hold`` is true for all of them and for few others; the more
+    keys there are beyond the table's greatest size, the more others.
+    """
+    bits = min(max((BITS_PER_KEY * keys.count() - 1).bit_length(), _BITMAP_BITS), MOST_TABLE_BITS)
+    slot = F.col(keys.columns[0]).bitwiseAND(F.lit((1 << bits) - 1)) + 1
+    slots = keys.select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit"))
+    # Dealt out first, so that no task has a bitmap of every part.
+    parts = slots.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bitmap")).toArrow()
+    table = np.zeros((1 << bits - _BITMAP_BITS, 1 << _BITMAP_BITS - 3), np.uint8)
+    for part, bitmap in zip(parts["part"].to_pylist(), parts["bitmap"]):
+        table[part - 1] = np.frombuffer(bitmap.as_buffer(), np.uint8)
+    return table.reshape(-1)
+
+
+def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of these hashes may be in a ``key_table``."""
+    slot = keys.view(np.int64) & (8 * len(table) - 1)
+    return (table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def unused(df: DataFrame, name: str) -> str:

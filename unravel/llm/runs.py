@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unravel.llm.frames import joined_evenly, narrow, stored
+from unravel.llm.frames import joined_evenly, key_table, may_hold, narrow, stored
 from unravel.llm.words import BETWEEN_SPACES, U64, mixed, runs, word_hashes
 
 #: Texts hashed together.
@@ -61,13 +61,12 @@ def window_marks(words: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nda
 
 
 def repeated_marks(texts: DataFrame, length: int) -> DataFrame:
-    """(doc, source, id, marks): texts with marks that occur more than once; ``doc`` numbers them by id and source."""
+    """(mark): the marks that occur more than once in the texts."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                words, at = word_hashes(part.column(2), BETWEEN_SPACES)
+                words, at = word_hashes(batch.column(0).slice(start, TEXTS_AT_ONCE), BETWEEN_SPACES)
                 begins, marks, halves = window_marks(words, at, length)
                 if not len(begins):
                     continue
@@ -76,17 +75,18 @@ def repeated_marks(texts: DataFrame, length: int) -> DataFrame:
                 reach = np.zeros(len(halves) + more, U64)
                 reach[begins + more] = marks
                 places = np.flatnonzero(_over(reach, more + 1, False) == halves)
-                text = pa.array(np.searchsorted(at, places, "right") - 1)
-                yield pa.RecordBatch.from_arrays([pa.array(halves[places].view(np.int64)), part.column(0).take(text), part.column(1).take(text)], names=["mark", "id", "source"])
+                yield pa.RecordBatch.from_arrays([pa.array(halves[places].view(np.int64))], names=["mark"])
+
+    marks = texts.select("text").mapInArrow(mark, "mark long")
+    return stored(marks.groupBy("mark").agg(F.count("*").alias("rows")).where("rows > 1").select("mark"), "repeated-marks")
 
-    marks = stored(texts.select("id", "source", "text").mapInArrow(mark, "mark long, id long, source long"), "run-marks")
-    often = marks.groupBy("mark").agg(F.count("*").alias("rows")).where("rows > 1")
-    found = stored(joined_evenly(marks, often, ["mark"], "rows"), "repeated-marks").groupBy("source").agg(F.min("id").alias("id"), F.collect_set("mark").alias("marks"))
-    return stored(found.orderBy("id", "source").withColumn("doc", F.monotonically_increasing_id()), "marked-texts")
 
+def repeated_blocks(texts: DataFrame, marks: DataFrame, length: int) -> DataFrame:
+    """(block, id, source, place, mark, n, offsets, windows): neighbouring windows of one line with the same repeated mark.
 
-def repeated_blocks(texts: DataFrame, marked: DataFrame, length: int) -> DataFrame:
-    """(block, doc, place, mark, n, offsets, windows): neighbouring windows of one line with the same repeated mark.
+    The texts stay where they are: every task looks its marks up in a small
+    table.  That lets a few marks through that occur once, whose blocks have no
+    copies.
 
     ``block`` tells different blocks apart and ``place`` is that of the first
     window.  The other columns are null where the same task has listed an equal
@@ -95,18 +95,19 @@ def repeated_blocks(texts: DataFrame, marked: DataFrame, length: int) -> DataFra
     if the distances don't tell the windows apart, or don't fit.
     """
     span = length - (length + 1) // 2 + 1
+    table = texts.sparkSession.sparkContext.broadcast(key_table(marks))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                lines = pc.split_pattern(part.column(1).cast(pa.large_string()), "\n")
+                lines = pc.split_pattern(part.column(2).fill_null("").cast(pa.large_string()), "\n")
                 of_text = lines.offsets.to_numpy() - lines.offsets[0].as_py()
                 words, line_at = word_hashes(lines.flatten(), BETWEEN_SPACES)
                 at = line_at[of_text]
                 begins, marks, halves = window_marks(words, at, length)
-                repeated = np.isin(marks, part.column(2).flatten().to_numpy().view(U64))
+                repeated = may_hold(table.value, marks)
                 begins, marks = begins[repeated], marks[repeated]
                 if not len(begins):
                     continue
@@ -133,27 +134,28 @@ def repeated_blocks(texts: DataFrame, marked: DataFrame, length: int) -> DataFra
                 ones = (U64(1) << np.where(plain, count, 0).astype(U64)) - U64(1)
                 offsets = ones << np.where(plain, farthest + 1 - count, 0).astype(U64)
                 text = np.searchsorted(at, begins[first], "right") - 1
+                id_, source = (part.column(i).take(pa.array(text)) for i in range(2))
                 place = (line[first] - of_text[text] << _LINE) + (begins[first] - at[text] << _WORD) + leaves[first]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(block), part.column(0).take(pa.array(text)), pa.array(place), pa.array(marks[first].view(np.int64), mask=known),
+                        pa.array(block), id_, source, pa.array(place), pa.array(marks[first].view(np.int64), mask=known),
                         pa.array(count, pa.int64(), mask=known), pa.array(offsets.view(np.int64), mask=known), pa.array(windows, pa.list_(pa.int64())),
                     ],
-                    names=["block", "doc", "place", "mark", "n", "offsets", "windows"],
+                    names=["block", "id", "source", "place", "mark", "n", "offsets", "windows"],
                 )
 
-    joined = texts.join(narrow(marked.select("source", "doc", "marks")), "source")
-    return stored(joined.select("doc", "text", "marks").mapInArrow(match, "block long, doc long, place long, mark long, n long, offsets long, windows array<long>"), "run-blocks")
+    schema = "block long, id long, source long, place long, mark long, n long, offsets long, windows array<long>"
+    return stored(texts.select("id", "source", "text").mapInArrow(match, schema), "run-blocks")
 
 
 def copied_stretches(blocks: DataFrame) -> DataFrame:
-    """(block, rows, first_doc, at, n, first_word): windows ``at`` and the next of a block that have other places, and where the first ones are.
+    """(block, rows, first_source, at, n, first_word): windows ``at`` and the next of a block that have other places, and where the first ones are.
 
     ``rows`` is the number of places of the block.  Blocks share no window if
     their marks differ or if no two windows of one mark have it at the same
     distance; then all windows of a block have their first place in its first one.
     """
-    place = F.struct("doc", "place")
+    place = F.struct("id", "source", "place")
     each = blocks.groupBy("block").agg(
         F.min(place).alias("own"), (F.min(place) != F.max(place)).alias("again"), F.count("*").alias("rows"),
         F.max("mark").alias("mark"), F.max("n").alias("n"), F.max("offsets").alias("offsets"),
@@ -163,20 +165,27 @@ def copied_stretches(blocks: DataFrame) -> DataFrame:
     marks = each.groupBy("mark").agg(F.count("*").alias("blocks"), shared.alias("shared"))
     marked = stored(joined_evenly(each.drop("offsets"), marks, ["mark"], "blocks"), "compared-blocks")
     whole = marked.where("again and not shared").select(
-        "block", "rows", F.col("own.doc").alias("first_doc"), F.lit(0).alias("at"), "n", _word(F.col("own.place")).alias("first_word")
+        "block", "rows", F.col("own.source").alias("first_source"), F.lit(0).alias("at"), "n", _word(F.col("own.place")).alias("first_word")
     )
 
-    unsure = marked.where("shared").select("block", "own.doc", "own.place", "again", "rows")
-    listed = blocks.where("windows is not null").select("block", "windows").join(narrow(unsure), "block")
-    listed = listed.groupBy("block", "doc", "place", "again", "rows").agg(F.first("windows").alias("windows"))
-    windows = stored(listed.select("block", place.alias("own"), "again", "rows", F.posexplode("windows").alias("at", "window")), "run-windows")
-    there = F.struct("own.doc", (F.col("own.place") + F.shiftleft(F.col("at").cast("long"), _WORD)).alias("place"))
+    unsure = marked.where("shared").select("block", "own", "again", "rows")
+    table = blocks.sparkSession.sparkContext.broadcast(key_table(unsure.select("block")))
+
+    @F.arrow_udf("boolean")
+    def may_be_unsure(blocks: pa.Array) -> pa.Array:
+        return pa.array(may_hold(table.value, blocks.to_numpy()))
+
+    # Windows take the most room, so those of other blocks are left out before the join.
+    listed = blocks.where("windows is not null").select("block", "windows").where(may_be_unsure("block")).join(narrow(unsure), "block")
+    listed = listed.groupBy("block", "own", "again", "rows").agg(F.first("windows").alias("windows"))
+    windows = stored(listed.select("block", "own", "again", "rows", F.posexplode("windows").alias("at", "window")), "run-windows")
+    there = F.struct("own.id", "own.source", (F.col("own.place") + F.shiftleft(F.col("at").cast("long"), _WORD)).alias("place"))
     first = windows.groupBy("window").agg(F.min(there).alias("first"), F.max("again").alias("more"), F.count("*").alias("blocks")).where("more or blocks > 1")
     found = joined_evenly(windows.select("block", "rows", "at", "window"), first.drop("more"), ["window"], "blocks")
-    placed = found.select("block", "rows", "at", F.col("first.doc").alias("first_doc"), _word(F.col("first.place")).alias("first_word"))
+    placed = found.select("block", "rows", "at", F.col("first.source").alias("first_source"), _word(F.col("first.place")).alias("first_word"))
     shifted = placed.withColumn("shift", F.col("first_word") - F.col("at"))
-    step = F.col("at") - F.row_number().over(Window.partitionBy("block", "first_doc", "shift").orderBy("at"))
-    joined = shifted.withColumn("step", step).groupBy("block", "rows", "first_doc", "shift", "step")
+    step = F.col("at") - F.row_number().over(Window.partitionBy("block", "first_source", "shift").orderBy("at"))
+    joined = shifted.withColumn("step", step).groupBy("block", "rows", "first_source", "shift", "step")
     joined = joined.agg(F.min("at").alias("at"), F.count("*").alias("n"), F.min("first_word").alias("first_word")).drop("shift", "step")
     return whole.unionByName(joined)
 
@@ -196,29 +205,29 @@ def shared_runs(texts: DataFrame, length: int) -> DataFrame:
     Copies that overlap their first one, as in one word said over and over, are
     part of it.
     """
-    marked = repeated_marks(texts, length)
-    blocks = repeated_blocks(texts, marked, length)
+    blocks = repeated_blocks(texts, repeated_marks(texts, length), length)
     stretches = stored(copied_stretches(blocks), "copied-stretches")
 
-    placed = joined_evenly(blocks.select("block", "doc", "place"), stretches, ["block"], "rows").withColumn("place", F.col("place") + F.shiftleft(F.col("at").cast("long"), _WORD))
+    placed = joined_evenly(blocks.select("block", "id", "source", "place"), stretches, ["block"], "rows").withColumn("place", F.col("place") + F.shiftleft(F.col("at").cast("long"), _WORD))
     placed = placed.withColumn("word", _word(F.col("place"))).withColumn("after", F.col("word") + F.col("n"))
-    apart = (F.col("doc") != F.col("first_doc")) | (F.col("word") >= F.col("first_word") + length)
+    apart = (F.col("source") != F.col("first_source")) | (F.col("word") >= F.col("first_word") + length)
     placed = placed.withColumn("removed", apart).where(apart | (F.col("word") == F.col("first_word")))
 
-    order = Window.partitionBy("doc", "first_doc", "removed").orderBy("word")
+    order = Window.partitionBy("source", "first_source", "removed").orderBy("word")
     reached = F.max("after").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = placed.withColumn("begins", F.coalesce(F.col("word") > reached, F.lit(True)).cast("int"))
-    joined = begins.withColumn("run", F.sum("begins").over(order)).groupBy("doc", "first_doc", "removed", "run").agg(
+    joined = begins.withColumn("run", F.sum("begins").over(order)).groupBy("source", "first_source", "removed", "run").agg(
+        F.min("id").alias("id"),
         F.min("word").alias("word"), (F.max("after") - 1 - F.min("word") + length).alias("n_words"), F.min_by("first_word", "word").alias("first_word"),
         F.shiftright(F.min("place"), _LINE).cast("int").alias("paragraph"),
         ((F.max(F.col("place").bitwiseAND(F.lit(1))) == 0) & (F.shiftright(F.min("place"), _LINE) == F.shiftright(F.max("place"), _LINE))).alias("one_line"),
     )
     joined = stored(joined.drop("run"), "joined-runs")
 
-    firsts = joined.groupBy("first_doc").agg(F.collect_list(F.when(~F.col("removed"), F.col("word"))).alias("begins"), F.count("*").alias("rows"))
+    firsts = joined.groupBy("first_source").agg(F.collect_list(F.when(~F.col("removed"), F.col("word"))).alias("begins"), F.count("*").alias("rows"))
     begin = F.array_max(F.filter("begins", lambda b: b <= F.col("first_word")))
-    grouped = joined_evenly(joined, firsts, ["first_doc"], "rows").withColumn("group_id", F.xxhash64("first_doc", begin))
-    return grouped.join(marked.select("doc", "id", "source"), "doc").select("id", "source", "paragraph", "word", "n_words", "one_line", "group_id", "removed")
+    grouped = joined_evenly(joined, firsts, ["first_source"], "rows").withColumn("group_id", F.xxhash64("first_source", begin))
+    return grouped.select("id", "source", "paragraph", "word", "n_words", "one_line", "group_id", "removed")
 
 
 def without_words(text: str, lines: set[int], cuts: list[tuple[int, int]]) -> str:
