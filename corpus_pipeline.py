@@ -38,8 +38,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's id, language, source and token ids, and whether the ids give back its text."""
-    model = pieces.piece_model()
-    both = pieces.decoded(pieces.encoded(docs.select("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha256"), "text"), model), model)
+    texts = docs.select("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha256"), "text")
+    both = pieces.encoded(texts, pieces.piece_model(), decoded_column="decoded")
     return both.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", (F.sha2("decoded", 256) == F.col("sha256")).alias("reversible"))
 
 

@@ -57,6 +57,16 @@ def test_pieces_decode_as_the_library_does(spark, folder):
         assert found[i].decoded == library.decode(found[i].ids)
 
 
+def test_one_worker_encodes_and_decodes(spark, folder, capsys):
+    docs = spark.createDataFrame(list(enumerate([None, "", *odd_texts(50)])), "doc_id long, text string")
+    model = pieces.piece_model(folder)
+    once = pieces.encoded(docs, model, decoded_column="decoded")
+    capsys.readouterr()
+    once.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert sorted(once.collect()) == sorted(pieces.decoded(pieces.encoded(docs, model), model).collect())
+
+
 def test_token_files_round_trip(spark, folder, scratch):
     from tokenizers import Tokenizer
 

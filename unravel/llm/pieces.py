@@ -237,15 +237,23 @@ def _decode(batches: Iterator[pa.RecordBatch], decoded: list[bytes], text_column
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, text_column])
 
 
-def encoded(docs: DataFrame, model_file: str, text_column: str = "text", end_id: int = END_ID, ids_column: str = "ids") -> DataFrame:
+def encoded(
+    docs: DataFrame, model_file: str, text_column: str = "text", end_id: int = END_ID, ids_column: str = "ids", decoded_column: str | None = None
+) -> DataFrame:
     """``docs`` with the text column replaced by its ids (array<int>) and an end id.
 
     A null or empty text has the end id alone.  ``model_file`` must exist on every executor.
+    ``decoded_column`` adds the text that the ids stand for, as ``decoded`` does, but in the
+    same pass: a task then needs one Python worker, not two.
     """
     rest = [c for c in docs.columns if c != text_column]
     moved = docs.select(*rest, F.col(text_column).cast("string").alias(unused(docs, "whole_text")))
     schema = moved.drop(moved.columns[-1]).schema.add(ids_column, ArrayType(IntegerType()))
-    return moved.mapInArrow(partial(_encode, model_file=model_file, end_id=end_id, ids_column=ids_column), schema)
+    encode = partial(_encode, model_file=model_file, end_id=end_id, ids_column=ids_column)
+    if decoded_column is None:
+        return moved.mapInArrow(encode, schema)
+    texts = Vocabulary(model_file).decoded
+    return moved.mapInArrow(lambda batches: _decode(encode(batches), texts, decoded_column), schema.add(decoded_column, "string"))
 
 
 def decoded(frame: DataFrame, model_file: str, text_column: str = "decoded") -> DataFrame:

@@ -45,7 +45,7 @@ def shingle_loads(texts: DataFrame, column: str, words: int = SHINGLE_WORDS) ->
     """How unusual the load of each slot of the shingle table is: 0 for ordinary slots, else 1 to 255 by load.
 
     All texts are counted.  Each task adds up its own table; the tables'
-    blocks are then added up, and one table of 2**LOAD_BITS counts arrives here.
+    blocks are then added up and ranked, and one table of 2**LOAD_BITS bytes arrives here.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,8 +55,9 @@ def shingle_loads(texts: DataFrame, column: str, words: int = SHINGLE_WORDS) ->
                 sets = shingle_sets(batch.column(0).slice(at, TEXTS_AT_ONCE), words)
                 np.add.at(table, (np.concatenate(sets) >> U64(64 - LOAD_BITS)).astype(np.int64), 1)
         if table.any():
-            blocks = np.minimum(table, 2**31 - 1).astype(np.int32).reshape(-1, 1 << _BLOCK_BITS)
-            yield pa.RecordBatch.from_pydict({"block": np.arange(len(blocks)), "counts": [b.tobytes() for b in blocks]})
+            # One block at a time: a copy of the whole table would double the task's memory.
+            blocks = table.reshape(-1, 1 << _BLOCK_BITS)
+            yield pa.RecordBatch.from_pydict({"block": np.arange(len(blocks)), "counts": [np.minimum(b, 2**31 - 1).astype(np.int32).tobytes() for b in blocks]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -65,19 +66,28 @@ def shingle_loads(texts: DataFrame, column: str, words: int = SHINGLE_WORDS) ->
                 own = np.frombuffer(counts.as_buffer(), np.int32 if len(counts.as_buffer()) == 4 << _BLOCK_BITS else np.int64)
                 total[block] = total.get(block, 0) + own.astype(np.int64)
         if total:
-            yield pa.RecordBatch.from_pydict({"block": list(total), "counts": [b.tobytes() for b in total.values()]})
+            yield pa.RecordBatch.from_pydict({"block": list(total), "counts": [b.tobytes() for b in total.values()], "shingles": [int(b.sum()) for b in total.values()]})
 
     schema = "block long, counts binary"
     tables = texts.select(F.col(column).cast("string")).mapInArrow(count, schema)
-    summed = tables.repartition(16, "block").mapInArrow(add, schema).toArrow()
-    blocks = [(block, np.frombuffer(counts.as_buffer(), np.int64)) for block, counts in zip(summed["block"].to_pylist(), summed["counts"])]
-    mean = sum(int(counts.sum()) for _, counts in blocks) / (1 << LOAD_BITS)
+    summed = stored(tables.repartition(16, "block").mapInArrow(add, f"{schema}, shingles long"), "shingle-loads")
+    mean = (summed.agg(F.sum("shingles")).first()[0] or 0) / (1 << LOAD_BITS)
     usual = mean + 4 * np.sqrt(mean) + 1
-    # One block at a time, so that the driver never holds the whole table as doubles.
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranks = []
+            for block in batch.column(1):
+                counts = np.frombuffer(block.as_buffer(), np.int64)
+                steps = 1 + 8 * np.log2(np.maximum(counts, usual) / usual)
+                ranks.append(np.where(counts > usual, np.minimum(steps, 255), 0).astype(np.uint8).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ranks, pa.binary())], names=["block", "ranks"])
+
+    # Ranked in tasks: the driver gets one byte for each slot, not its count.
+    ranked = summed.select("block", "counts").mapInArrow(rank, "block long, ranks binary").toArrow()
     out = np.zeros((1 << LOAD_BITS - _BLOCK_BITS, 1 << _BLOCK_BITS), np.uint8)
-    for block, counts in blocks:
-        steps = 1 + 8 * np.log2(np.maximum(counts, usual) / usual)
-        out[block] = np.where(counts > usual, np.minimum(steps, 255), 0)
+    for block, ranks in zip(ranked["block"].to_pylist(), ranked["ranks"]):
+        out[block] = np.frombuffer(ranks.as_buffer(), np.uint8)
     return out.reshape(-1)
 
 

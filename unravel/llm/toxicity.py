@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,16 +136,15 @@ def train(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> Or
     toxic, least = table["toxic"].to_numpy(), table["least"].to_numpy()
     kept = np.sort(np.unique(least, return_index=True)[1]) if len(least) else np.zeros(0, np.int64)
     toxic = toxic[kept] > 0
-    slots = [x.values.to_numpy() for x in table["slots"].take(pa.array(kept))] if len(kept) else []
-    counts = [x.values.to_numpy() for x in table["counts"].take(pa.array(kept))] if len(kept) else []
     nothing = OrdinalModel(np.zeros(1 << WORD_BITS, np.float32), np.array([50.0, 51.0]))
     if not toxic.any() or toxic.all():
         return nothing
 
-    texts_with = [np.zeros(1 << WORD_BITS) for _ in range(2)]
-    for own, label in zip(slots, toxic):
-        texts_with[int(label)][own] += 1
-    clean, bad = texts_with
+    # All texts' words in one array: an array for each text would take the driver several times the memory.
+    lists = table.select(["slots", "counts"]).take(pa.array(kept)).combine_chunks()
+    text = np.repeat(np.arange(len(toxic), dtype=np.int32), pc.list_value_length(lists["slots"]).to_numpy())
+    slots, counts = (pc.list_flatten(lists[name]).to_numpy() for name in ("slots", "counts"))
+    clean, bad = (np.bincount(slots[toxic[text] == label], minlength=1 << WORD_BITS).astype(float) for label in (False, True))
     share = toxic.mean()
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = np.nan_to_num(bad * np.log(bad / (clean + bad) / share)) + np.nan_to_num(clean * np.log(clean / (clean + bad) / (1 - share)))
@@ -155,12 +155,9 @@ def train(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> Or
 
     column = np.full(1 << WORD_BITS, -1, np.int32)
     column[features] = np.arange(len(features))
-    uses, found = np.zeros(len(toxic)), []
-    for i, (own, count) in enumerate(zip(slots, counts)):
-        has = column[own] >= 0
-        found.append((np.full(has.sum(), i, np.int32), column[own[has]], np.log2(1 + count[has])))
-        uses[i] = count[marked[own]].sum()
-    x = Uses(*(np.concatenate(part) for part in zip(*found)), len(toxic), len(features))
+    has = column[slots] >= 0
+    x = Uses(text[has], column[slots[has]], np.log2(1 + counts[has]), len(toxic), len(features))
+    uses = np.bincount(text, counts * marked[slots], len(toxic))
     grades = np.where(toxic, np.where(uses >= SEVERE_USES, 2, 1), 0)
     w, thresholds = fit_ordinal(x, grades, 3, PENALTY)
     weights = np.zeros(1 << WORD_BITS, np.float32)
