@@ -43,17 +43,26 @@ def components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        both = now.union(now.select(F.col("b"), F.col("a"))).toDF("a", "b")
+        both = _pairs(now, ("a", "b"), ("b", "a"))
         least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m"))
         large = _ordered(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         hung = large.join(least, "a")
-        now = _ordered(hung.select("b", "m").union(hung.select("a", "m"))).checkpoint()
+        now = _ordered(_pairs(hung, ("b", "m"), ("a", "m"))).checkpoint()
     return now.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         now.select(F.col("b"), F.col("b")).distinct()
     )
 
 
+def _pairs(rows: DataFrame, *columns: tuple[str, str]) -> DataFrame:
+    """(a, b): several pairs of columns of each row.
+
+    A union would repeat the whole plan of ``rows`` for each pair, and the driver
+    keeps every plan that has run.
+    """
+    return rows.select(F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in columns))))
+
+
 def _ordered(edges: DataFrame) -> DataFrame:
     """Distinct edges from the larger id to the smaller, without loops."""
     return edges.toDF("a", "b").where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

@@ -159,19 +159,23 @@ class PieceEncoder:
                 last = tokens[-1] if tokens else None
         return tokens
 
+    def _packed(self, run: str) -> bytes:
+        ids = list(map(self.ids.get, tokens := self.split(run)))
+        if None in ids:
+            ids = [i for t in tokens for i in ([self.ids[t]] if t in self.ids else map(self.byte_ids.__getitem__, t.encode()))]
+        return array("i", ids).tobytes()
+
     def _run(self, run: str) -> bytes:
         known = self.runs.get(run)
         if known is None:
-            ids = list(map(self.ids.get, tokens := self.split(run)))
-            if None in ids:
-                ids = [i for t in tokens for i in ([self.ids[t]] if t in self.ids else map(self.byte_ids.__getitem__, t.encode()))]
-            known = self.runs[run] = array("i", ids).tobytes()
+            known = self.runs[run] = self._packed(run)
         return known
 
     def _word(self, word: str) -> bytes:
         """Ids of a word with its space before it."""
         if word.isalpha():
-            return self._run(SPACE + word)
+            # Kept as a word by the caller; a second copy as a run would take as much memory again.
+            return self._packed(SPACE + word)
         return b"".join(map(self._run, _RUNS.findall(SPACE + word)))
 
     def forget(self) -> None:

@@ -37,6 +37,8 @@ PERCENT = 80
 #: more slots tell frequent shingles apart in a larger one.  Results don't depend on it.
 LOAD_BITS = 22
 _BLOCK_BITS = 12
+#: Blocks of the table that a task passes on together.
+BLOCKS_AT_ONCE = 64
 #: Texts hashed together: bounds a task's memory for many long texts.
 TEXTS_AT_ONCE = 500
 
@@ -49,15 +51,17 @@ def shingle_loads(texts: DataFrame, column: str, words: int = SHINGLE_WORDS) ->
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << LOAD_BITS, np.int64)
+        table = np.zeros(1 << LOAD_BITS, np.uint32)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 sets = shingle_sets(batch.column(0).slice(at, TEXTS_AT_ONCE), words)
                 np.add.at(table, (np.concatenate(sets) >> U64(64 - LOAD_BITS)).astype(np.int64), 1)
         if table.any():
-            # One block at a time: a copy of the whole table would double the task's memory.
+            # A few blocks at a time: a copy of the whole table would double the task's memory.
             blocks = table.reshape(-1, 1 << _BLOCK_BITS)
-            yield pa.RecordBatch.from_pydict({"block": np.arange(len(blocks)), "counts": [np.minimum(b, 2**31 - 1).astype(np.int32).tobytes() for b in blocks]})
+            for first in range(0, len(blocks), BLOCKS_AT_ONCE):
+                some = np.arange(first, min(first + BLOCKS_AT_ONCE, len(blocks)))
+                yield pa.RecordBatch.from_pydict({"block": some, "counts": [np.minimum(blocks[b], 2**31 - 1).astype(np.int32).tobytes() for b in some]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}

@@ -16,11 +16,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unravel.llm.frames import documents, without_ids
+from unravel.llm.frames import documents, stored, without_ids
 from unravel.llm.words import ALPHANUMERIC, U64, shingle_sets, word_hashes
 
 #: Labelled texts that the model is fitted on; the choice is by hash of the id.
@@ -131,33 +130,34 @@ def train(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> Or
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts))
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id").select("toxic", "text")
-    table = rows.mapInArrow(_uses, "toxic int, least long, slots array<int>, counts array<int>").toArrow()
-
-    toxic, least = table["toxic"].to_numpy(), table["least"].to_numpy()
-    kept = np.sort(np.unique(least, return_index=True)[1]) if len(least) else np.zeros(0, np.int64)
-    toxic = toxic[kept] > 0
+    every = rows.mapInArrow(_uses, "toxic int, least long, slots array<int>, counts array<int>")
+    every = stored(every.withColumn("row", F.monotonically_increasing_id()), "labelled-words")
+    single = every.join(F.broadcast(every.groupBy("least").agg(F.min("row").alias("row")).select("row")), "row")
+    labelled = single.select("row", "toxic").toArrow().sort_by("row")
+    toxic = labelled["toxic"].to_numpy() > 0
     nothing = OrdinalModel(np.zeros(1 << WORD_BITS, np.float32), np.array([50.0, 51.0]))
     if not toxic.any() or toxic.all():
         return nothing
 
-    # All texts' words in one array: an array for each text would take the driver several times the memory.
-    lists = table.select(["slots", "counts"]).take(pa.array(kept)).combine_chunks()
-    text = np.repeat(np.arange(len(toxic), dtype=np.int32), pc.list_value_length(lists["slots"]).to_numpy())
-    slots, counts = (pc.list_flatten(lists[name]).to_numpy() for name in ("slots", "counts"))
-    clean, bad = (np.bincount(slots[toxic[text] == label], minlength=1 << WORD_BITS).astype(float) for label in (False, True))
+    # Words are counted in tasks, so that only the telling ones and their uses come to the driver.
+    used = single.select("row", (F.col("toxic") > 0).alias("toxic"), F.inline(F.arrays_zip(F.col("slots").alias("slot"), F.col("counts").alias("count"))))
+    per_word = used.groupBy("slot").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("clean"))
+    per_word = per_word.where(F.col("bad") + F.col("clean") >= LEAST_TEXTS).toArrow().sort_by("slot")
+    slots, bad, clean = (per_word[name].to_numpy() for name in ("slot", "bad", "clean"))
     share = toxic.mean()
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = np.nan_to_num(bad * np.log(bad / (clean + bad) / share)) + np.nan_to_num(clean * np.log(clean / (clean + bad) / (1 - share)))
     sure = np.sign(bad * (1 - share) - clean * share) * np.sqrt(2 * np.maximum(gain, 0))
-    sure[clean + bad < LEAST_TEXTS] = 0
-    features = np.flatnonzero(np.abs(sure) >= TELLING)
-    marked = (sure > MARKED) & (bad > clean)
-
-    column = np.full(1 << WORD_BITS, -1, np.int32)
-    column[features] = np.arange(len(features))
-    has = column[slots] >= 0
-    x = Uses(text[has], column[slots[has]], np.log2(1 + counts[has]), len(toxic), len(features))
-    uses = np.bincount(text, counts * marked[slots], len(toxic))
+    telling = np.abs(sure) >= TELLING
+    features = slots[telling]
+    marked = ((sure > MARKED) & (bad > clean))[telling]
+
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"slot": features})))
+    found = used.join(chosen, "slot").select("row", "slot", "count").toArrow().sort_by([("row", "ascending"), ("slot", "ascending")])
+    text = np.searchsorted(labelled["row"].to_numpy(), found["row"].to_numpy())
+    word, counts = np.searchsorted(features, found["slot"].to_numpy()), found["count"].to_numpy()
+    x = Uses(text, word, np.log2(1 + counts), len(toxic), len(features))
+    uses = np.bincount(text, counts * marked[word], len(toxic))
     grades = np.where(toxic, np.where(uses >= SEVERE_USES, 2, 1), 0)
     w, thresholds = fit_ordinal(x, grades, 3, PENALTY)
     weights = np.zeros(1 << WORD_BITS, np.float32)

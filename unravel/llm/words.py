@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 U64 = np.uint64
-#: Bytes hashed in one go; longer stretches only where a single word is longer.
-STRETCH = 1 << 20
+#: Bytes hashed in one go, as a power of two; longer stretches only where a single word is longer.
+#: Each byte takes a task some 50 bytes of memory meanwhile.
+STRETCH_BITS = 17
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _JOIN = U64(0xD6E8FEB86659FD93)
@@ -73,9 +74,9 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray) -> tu
     done = 0
     while done < len(starts):
         at = starts[done]
-        upto = max(done + 1, int(np.searchsorted(ends, at + STRETCH, "right")))
+        upto = max(done + 1, int(np.searchsorted(ends, at + (1 << STRETCH_BITS), "right")))
         stretch = data[at : ends[upto - 1]]
-        up, down = _powers(1 << max(20, int(len(stretch) - 1).bit_length()))
+        up, down = _powers(1 << max(STRETCH_BITS, int(len(stretch) - 1).bit_length()))
         sums = np.concatenate([np.zeros(1, U64), np.cumsum(_BYTE_VALUE[stretch] * up[: len(stretch)])])
         s, e = starts[done:upto] - at, ends[done:upto] - at
         out[done:upto] = (sums[e] - sums[s]) * down[s]
