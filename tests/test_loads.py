@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
+from tests.test_exports import line, written
 from unravel.plans import loads, merges
 from unravel.plans import statements as S
+from unravel.session import checkpoint_root
 from unravel.sources.tables import read_table
 
 
@@ -49,3 +52,35 @@ def test_repeated_texts_are_stored_once(spark, scratch):
     folder = loads.write_tables({"cards": rows}, scratch, **loads.REPEATED_TEXTS)["cards"]
     assert sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder)) < 1.2 * 40 * 1600 * 64
     assert spark.read.parquet(folder).groupBy("bills").count().where("count = 50").count() == 40
+
+
+def test_full_width_rows_are_counted_while_written(spark, scratch):
+    """Made-up lines: one card twice with children in every spelling, one without any, one rejected."""
+    card = {"card_id": "a", "deposits": "", "bills": [{"installments": [{}, {}], "shopping_sheets": '[{"id": 1}]'}, {}]}
+    lines = [line("o", [card]), line("o", [card]), line("p", [{"card_id": "b", "bills": None}]), line("q", [5])]
+    before = set(glob.glob(os.path.join(local_path(spark), "full-width-*")))
+    counts = loads.full_width_statement_tables(spark, written(spark, os.path.join(scratch, "lines"), lines))
+    assert counts.inputFiles() == []  # the written tables are not read again
+    found = {}
+    for r in counts.collect():
+        found.setdefault(r.table_name, {"rows": r.row_count})[r.raw_column] = r.elements
+    assert found == {
+        "cards": {"rows": 3, "bills": 4, "deposits": 0},
+        "bills": {"rows": 4, "bills": 8, "deposits": 0, "installments": 4, "shopping_sheets": 2},
+        "installments": {"rows": 4, "bills": 8, "deposits": 0, "installments": 8, "shopping_sheets": 4},
+        "shopping_sheets": {"rows": 2, "bills": 4, "deposits": 0, "installments": 4, "shopping_sheets": 2},
+        "deposits": {"rows": 3, "bills": 4, "deposits": 0},
+    }
+    (folder,) = set(glob.glob(os.path.join(local_path(spark), "full-width-*"))) - before
+    for name, n in found.items():
+        table = spark.read.parquet(os.path.join(folder, name))
+        assert table.count() == n["rows"] and not [c for c in table.columns if c.endswith(("_elements", "_json"))]
+
+
+def test_full_width_counts_without_lines(spark, scratch):
+    counts = loads.full_width_statement_tables(spark, written(spark, scratch, [])).collect()
+    assert len(counts) == 16 and {(r.row_count, r.elements) for r in counts} == {(0, 0)}
+
+
+def local_path(spark) -> str:
+    return checkpoint_root(spark).removeprefix("file:")

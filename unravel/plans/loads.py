full_width_statement_tables: count rows while they are written

Symptom: the job read all five written tables again to count their rows and array elements.
Evidence: on 13,296 export lines it read 758,256 rows, and parsing every row's repeated texts took as much CPU time as landing the exports.
Fix: rows are counted by the write itself, and the elements of a text once per card or bill instead of once per row below it.
Effect: at 1 GB of input CPU 2984 -> 2168 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 11.36 -> 8.48 GB, longest task 92 -> 92 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 15689 -> 11052 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 66.37 -> 49.96 GB, longest task 186 -> 200 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2863 -> 2082 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 11.36 -> 8.47 GB, longest task 85 -> 86 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,9 +9,8 @@ Output folders live under the shared ``spark.checkpoint.dir`` folder.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from unravel.plans import statements as S
@@ -72,17 +71,22 @@ def flatten_export_files(spark: SparkSession, folder: str, path: str, source_col
 
 
 def full_width_statement_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five tables with their ancestors' child arrays as text; returns each text column's rows and array elements."""
+    """Write the five tables with their ancestors' child arrays as text; returns each text column's rows and array elements.
+
+    The rows are counted as they are written, so the tables, far larger than the exports, are not read again.
+    """
     from unravel.plans.exports import orders
 
-    written = write_tables(S.full_width_tables(orders(spark, data_dir, keep_raw=True)), work_dir(spark, "full-width"), **REPEATED_TEXTS)
-    parts = []
-    for name, target in written.items():
-        table = spark.read.parquet(target)
-        texts = [c for c in RAW_COLUMNS if c in table.columns]
-        sums = table.agg(F.count("*").alias("row_count"), *(F.coalesce(F.sum(F.json_array_length(c)), F.lit(0)).alias(c) for c in texts))
-        parts.append(sums.unpivot("row_count", texts, "raw_column", "elements").select(F.lit(name).alias("table_name"), "raw_column", "row_count", F.col("elements").cast("long").alias("elements")))
-    return reduce(DataFrame.unionByName, parts)
+    tables, counts = {}, {}
+    for name, table in S.full_width_tables(orders(spark, data_dir, keep_raw=True)).items():
+        elements = {c: f"{c}_elements" for c in RAW_COLUMNS if c in table.columns}
+        counts[name] = Observation()
+        sums = (F.coalesce(F.sum(n), F.lit(0)).alias(c) for c, n in elements.items())
+        tables[name] = table.observe(counts[name], F.count("*").alias("row_count"), *sums).drop(*elements.values())
+    write_tables(tables, work_dir(spark, "full-width"), **REPEATED_TEXTS)
+    found = {name: count.get for name, count in counts.items()}
+    rows = [(name, c, n["row_count"], n[c]) for name, n in found.items() for c in RAW_COLUMNS if c in n]
+    return spark.createDataFrame(rows, "table_name string, raw_column string, row_count bigint, elements bigint")
 
 
 def _counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:

@@ -206,9 +206,15 @@ def full_width_tables(raw_orders: DataFrame) -> dict[str, DataFrame]:
     card's bills also have the bill's ``installments`` and ``shopping_sheets``.
     Each text is repeated in every row below it, so the tables are many times
     larger than their input: write them only for consumers that need the texts.
+    For each text there is also the number of its elements, as ``<text>_elements``,
+    counted once for the card or bill and not for every row below it.
     """
-    card = card_rows(raw_orders)
-    bill = bill_rows(card)
+
+    def counted(rows: DataFrame, *texts: str) -> DataFrame:
+        return rows.withColumns({f"{t}_elements": F.json_array_length(f"{t}_json") for t in texts})
+
+    card = counted(card_rows(raw_orders), "bills", "deposits")
+    bill = counted(bill_rows(card), "installments", "shopping_sheets")
     typed = ("bills", "deposits", "installments", "shopping_sheets", "unknown_keys")
 
     def below(rows: DataFrame, column: str, level: Level, **options) -> DataFrame:
